@@ -122,14 +122,15 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                            F.struct(F.lit("hi").alias("which"), F.col("hi").alias("r"))))
                        .alias("t"))
                .select("column_name", "p", "frac", "t.which", "t.r"))
+    targets = targets.withColumnRenamed("column_name", "t_column")
     # One target row per (column, fraction, neighbour): bounded by the arguments.
     hits = prefix.join(
         F.broadcast(targets),
-        (prefix["column_name"] == targets["column_name"])
-        & (prefix["cnt_before"] <= targets["r"])
-        & (targets["r"] < prefix["cnt_before"] + prefix["cnt"]),
+        (F.col("column_name") == F.col("t_column"))
+        & (F.col("cnt_before") <= F.col("r"))
+        & (F.col("r") < F.col("cnt_before") + F.col("cnt")),
         "inner",
-    ).select(targets["column_name"], "p", "frac", "which", "v")
+    ).select("column_name", "p", "frac", "which", "v")
     q = hits.groupBy("column_name", "p").agg(
         F.max(F.when(F.col("which") == "lo", F.col("v"))).alias("lo_v"),
         F.max(F.when(F.col("which") == "hi", F.col("v"))).alias("hi_v"),
