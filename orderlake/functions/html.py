@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 ENTITIES = [("&nbsp;", " "), ("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"),
             ("&quot;", '"')]
 
-# Greedy, per line: first opening tag to last closing tag on the line.
-SCRIPT_ON_LINE = r"(?i)<script[^>]*>.*</script>"
-STYLE_ON_LINE = r"(?i)<style[^>]*>.*</style>"
+# Greedy, per line: first opening tag to last closing tag on the line (a line
+# holds no newline, so DOTALL only lets "." cross stray carriage returns).
+SCRIPT_ON_LINE = r"(?is)<script[^>]*>.*</script>"
+STYLE_ON_LINE = r"(?is)<style[^>]*>.*</style>"
 # Lazy, across lines: each whole block.
 SCRIPT_BLOCK = r"(?is)<script[^>]*>.*?</script>"
 STYLE_BLOCK = r"(?is)<style[^>]*>.*?</style>"
