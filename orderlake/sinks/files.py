@@ -23,6 +23,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> str:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
     return path
 
@@ -90,7 +91,9 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) ->
     if fmt == "parquet":
         writer.option("compression", "snappy").parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        (writer.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
     elif fmt == "jsonl":
         writer.option("ignoreNullFields", False).json(path)
     elif fmt == "json":
