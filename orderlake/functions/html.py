@@ -32,8 +32,8 @@ def clean_line(line: Column) -> Column:
 
 
 def page_lines(html: Column, multiline: bool = False) -> Column:
-    """array<string> of a page's kept text lines, in page order."""
-    body = html
+    """array<string> of a page's kept text lines, in page order (empty for no HTML)."""
+    body = F.coalesce(html, F.lit(""))
     if multiline:
         body = F.regexp_replace(F.regexp_replace(body, SCRIPT_BLOCK, ""), STYLE_BLOCK, "")
     raw = F.split(body, "\n", -1)
