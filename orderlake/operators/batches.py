@@ -99,6 +99,8 @@ def apply_change_batches(customers: DataFrame, orders: DataFrame, requests: Data
                     F.concat(F.lit("unique:"), F.when(F.col("_key").startswith("id:"),
                                                       F.lit("customer_id"))
                              .otherwise(F.lit("email"))).alias("rule")))
+    # A rule already reported for the insert is not reported twice.
+    late = late.join(own.where(F.col("change") == "insert"), VIOLATION_COLUMNS, "left_anti")
     violations = own.unionByName(late)
 
     counts = (requests.groupBy("batch_no").agg(F.count(F.lit(1)).alias("inserts"))

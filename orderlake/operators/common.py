@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Row bound under which a side table is broadcast explicitly.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -20,14 +21,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
+    """Attach the columns of a one-row aggregate to every row of ``df`` as literals.
 
-    The single row is broadcast on a constant key, so no row pairs are formed.
+    The aggregate is computed first (one small row reaches the driver), so the
+    plan of ``df`` gets constants instead of a join with the aggregate.
     """
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
-            .drop(key))
+    row = one_row.first()
+    values = row.asDict() if row is not None else {f.name: None for f in one_row.schema.fields}
+    return df.withColumns({f.name: _literal(values[f.name], f.dataType)
+                           for f in one_row.schema.fields})
+
+
+def _literal(value, dtype):
+    """A typed literal, maps and arrays included."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.MapType):
+        parts = []
+        for k, v in value.items():
+            parts += [F.lit(k).cast(dtype.keyType), _literal(v, dtype.valueType)]
+        return F.create_map(*parts).cast(dtype) if parts else F.create_map().cast(dtype)
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[_literal(v, dtype.elementType) for v in value]).cast(dtype)
+    return F.lit(value).cast(dtype)
 
 
 def completed(orders: DataFrame) -> DataFrame:

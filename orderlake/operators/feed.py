@@ -50,11 +50,8 @@ def amount_stats(clean: DataFrame) -> DataFrame:
     """One row: total, mean and exact median of amount, as doubles."""
     sums = clean.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total"),
                      F.count("amount").alias("_n"))
-    median = (exact_quantiles(clean, ["amount"], [0.5])
-              .select(F.col("q").alias("median")))
-    median_row = sums.select(F.lit(1).alias("_k")).join(
-        median.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
-    out = with_scalars(sums, median_row)
+    median = exact_quantiles(clean, ["amount"], [0.5]).select(F.col("q").alias("median"))
+    out = with_scalars(sums, median)
     return out.select("total",
                       F.try_divide(F.col("total"), F.col("_n").cast("double")).alias("mean"),
                       F.col("median").cast("double").alias("median"))

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 FORMATS = ("csv", "json", "jsonl", "parquet")
 BOM = "﻿"
+# ISO-8601 with microseconds and offset, so text formats keep full precision.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TEXT_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
+                "ignoreNullFields": "false"}
 
 
 def _target(output_dir: str, name: str) -> str:
@@ -23,6 +27,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> str:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("timestampFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
     return path
@@ -51,7 +56,7 @@ def write_json(df: DataFrame, path: str) -> str:
     array, streaming batch by batch, so memory stays bounded per task.
     """
     records = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                                  {"ignoreNullFields": "false"}).alias("j"))
+                                  TEXT_OPTIONS).alias("j"))
     framed = records.mapInPandas(_json_array_parts, "value string")
     framed.write.mode("overwrite").text(path)
     return path
@@ -59,7 +64,7 @@ def write_json(df: DataFrame, path: str) -> str:
 
 def write_jsonl(df: DataFrame, path: str) -> str:
     """One record per line with every key present, nulls included."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode("overwrite").options(**TEXT_OPTIONS).json(path)
     return path
 
 
@@ -92,16 +97,17 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) ->
         writer.option("compression", "snappy").parquet(path)
     elif fmt == "csv":
         (writer.option("header", True).option("escape", '"')
+         .option("timestampFormat", TIMESTAMP_FORMAT)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(path))
     elif fmt == "jsonl":
-        writer.option("ignoreNullFields", False).json(path)
+        writer.options(**TEXT_OPTIONS).json(path)
     elif fmt == "json":
         # JSON arrays are framed per partition of the value groups.
         records = df.repartition(partition_by).select(
             partition_by, F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns
                                                if c != partition_by]),
-                                    {"ignoreNullFields": "false"}).alias("j"))
+                                    TEXT_OPTIONS).alias("j"))
         schema = f"`{partition_by}` string, value string"
 
         def frame(batches):

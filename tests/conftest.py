@@ -23,7 +23,8 @@ def spark():
         "local[4]", "orderlake-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-               "spark.driver.memory": "4g"})
+               "spark.driver.memory": "4g",
+               "spark.sql.maxMetadataStringLength": "2000"})
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
