@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: Unicode white space plus the
-# information separators U+001C to U+001F.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)\A{_WS}+|{_WS}+\z"
+# White space as Python's str.strip() sees it: the characters for which
+# str.isspace() is true (ASCII controls 9-13 and 28-31, space, NEL, NBSP, and
+# the Unicode space separators).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    ``btrim`` with an explicit character set runs without a regular expression.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def quote_regex(text: str) -> str:

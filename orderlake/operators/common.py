@@ -46,6 +46,18 @@ def _literal(value, dtype):
     return F.lit(value).cast(dtype)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    partitions than cores (a small input in few files).  Large inputs already
+    arrive in many splits and are returned untouched, so they pay no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing every column is deterministic without the sort that a
+        # round-robin repartition performs for safe task retries.
+        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    return df
+
+
 def completed(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly 'completed'."""
     return orders.where(F.col("status") == "completed")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import parse_money
-from orderlake.operators.common import with_scalars
 from orderlake.operators.ordering import exact_quantiles
 
 # Feed customer ids of the short form: C and exactly three ASCII digits.
@@ -47,14 +46,21 @@ def status_totals(clean: DataFrame, with_records: bool = False) -> DataFrame:
 
 
 def amount_stats(clean: DataFrame) -> DataFrame:
-    """One row: total, mean and exact median of amount, as doubles."""
-    sums = clean.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total"),
-                     F.count("amount").alias("_n"))
-    median = exact_quantiles(clean, ["amount"], [0.5]).select(F.col("q").alias("median"))
-    out = with_scalars(sums, median)
-    return out.select("total",
-                      F.try_divide(F.col("total"), F.col("_n").cast("double")).alias("mean"),
-                      F.col("median").cast("double").alias("median"))
+    """One row: total, mean and exact median of amount, as doubles.
+
+    The amounts are persisted while the sum and the distributed median run,
+    and the one-row result is returned as a small DataFrame.
+    """
+    data = clean.select("amount").persist()
+    try:
+        sums = data.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total"),
+                        F.try_divide(F.sum("amount"), F.count("amount")).cast("double")
+                        .alias("mean")).first()
+        median = exact_quantiles(data, ["amount"], [0.5]).first()
+    finally:
+        data.unpersist()
+    row = (sums.total, sums.mean, None if median is None else median.q)
+    return clean.sparkSession.createDataFrame([row], "total double, mean double, median double")
 
 
 def parse_amounts(feed: DataFrame, column: str = "amount",

@@ -109,7 +109,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     prefix = ordered_prefix(counts, ["v"], {"cnt": F.col("cnt")}, ["column_name"])
 
-    totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    # Totals come from the checkpointed counts, not from another pass over the source.
+    totals = prefix.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     targets = (totals.select("column_name", "n", F.explode(probs_arr).alias("p"))
                .withColumn("pos", (F.col("n") - 1) * F.col("p"))

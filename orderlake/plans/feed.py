@@ -11,14 +11,14 @@ from orderlake.config import scratch_path
 from orderlake.operators import cleaning, feed, profile
 from orderlake.plans.etl import preview_clean, run_etl_frame
 from orderlake.sinks.files import write_partitioned
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import read_table, read_text_heavy_table
 
 FEED_ORDER = ["source_file", "row_no"]
 
 
 def raw_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed records, every value a string, with their file position."""
-    return read_table(spark, folder, "order_feed")
+    return read_text_heavy_table(spark, folder, "order_feed")
 
 
 def clean_feed(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:

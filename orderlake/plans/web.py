@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import scratch_path
 from orderlake.operators import web as ops
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import read_table, read_text_heavy_table
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ DEFAULT_CRAWL_TIME = datetime(2025, 1, 1)
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "web_pages")
+    return read_text_heavy_table(spark, folder, "web_pages")
 
 
 def extract_page_text(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
