@@ -187,3 +187,35 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             .select(F.col("s.step_no").cast("int").alias("step_no"), "s.step", "s.rows_in",
                     "s.rows_out", (F.col("s.rows_in") - F.col("s.rows_out")).alias("dropped"),
                     F.col("drop_rate").cast("double").alias("drop_rate")))
+
+
+def cleaning_audit_by_file(raw: DataFrame, file_col: str = "source_file",
+                           order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """Per input file: rows read, rows dropped by nulls, amounts, dates and
+    deduplication, and rows kept.
+
+    A duplicate counts as dropped in the file of the row that lost; the kept
+    row of an order belongs to its own file.  Rows are tagged with their
+    dropping step in one pass, the keep-last flag comes from the same window as
+    cleaning, and everything is counted in one aggregation per file.
+    """
+    order_by = list(order_by)
+    std = standardize_strings(require_columns(raw, FEED_COLUMNS, keep=order_by))
+    fail3 = (F.col("order_id").isNull() | F.col("customer_id").isNull()
+             | F.col("amount").isNull())
+    fail4 = valid_feed_amount(F.col("amount")).isNull()
+    fail6 = parse_iso_timestamp_ntz(F.col("date")).isNull()
+    tagged = std.select(*order_by, "order_id",
+                        F.when(fail3, 3).when(fail4, 4).when(fail6, 6).alias("drop_step"))
+    valid = tagged.where(F.col("drop_step").isNull())
+    w = Window.partitionBy("order_id").orderBy(*[F.col(c).desc() for c in order_by])
+    kept = valid.withColumn("_rn", F.row_number().over(w))
+    flagged = (tagged.where(F.col("drop_step").isNotNull()).withColumn("_rn", F.lit(None))
+               .unionByName(kept))
+    return flagged.groupBy(F.col(file_col).alias("source_file")).agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(F.col("drop_step") == 3).alias("dropped_nulls"),
+        F.count_if(F.col("drop_step") == 4).alias("dropped_amounts"),
+        F.count_if(F.col("drop_step") == 6).alias("dropped_dates"),
+        F.count_if(F.col("_rn") > 1).alias("dropped_duplicates"),
+        F.count_if(F.col("_rn") == 1).alias("rows_kept"))

@@ -47,15 +47,24 @@ def _literal(value, dtype):
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
-    partitions than cores (a small input in few files).  Large inputs already
-    arrive in many splits and are returned untouched, so they pay no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing every column is deterministic without the sort that a
-        # round-robin repartition performs for safe task retries.
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return df
+    """Spread ``df`` over the cluster's cores when its scan yields fewer
+    partitions than cores (a small input stored in few files or row groups).
+
+    The spread rows are checkpointed: otherwise the optimizer pushes filters
+    back below the exchange and the costly row work would still run in the few
+    scan tasks.  Large inputs already arrive in many splits and are returned
+    untouched, so they pay neither the shuffle nor the checkpoint.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    from orderlake.config import checkpoint_root
+    checkpoint_root(spark)
+    # Hashing every column is deterministic without the sort that a
+    # round-robin repartition performs for safe task retries.
+    spread = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    return spread.checkpoint(eager=True)
 
 
 def completed(orders: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def cleaning_step_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.cleaning_audit(raw_feed(spark, folder))
 
 
+def cleaning_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, dropped per step and kept, for each feed file."""
+    return cleaning.cleaning_audit_by_file(raw_feed(spark, folder))
+
+
 def clean_orders_report(spark: SparkSession, folder: str,
                         now: datetime | None = None) -> DataFrame:
     """The one-row profile report of the clean order table."""
@@ -224,6 +229,23 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step,
 FROM steps, c
 """
 
+CLEANING_AUDIT_BY_FILE_SQL = CLEAN_FEED_CTE + """
+, t AS (
+  SELECT source_file, COUNT(*) AS n FROM order_feed GROUP BY 1),
+t3 AS (SELECT source_file, COUNT(*) AS n FROM n GROUP BY 1),
+t4 AS (SELECT source_file, COUNT(*) AS n FROM v GROUP BY 1),
+t6 AS (SELECT source_file, COUNT(*) AS n FROM k GROUP BY 1),
+t7 AS (SELECT source_file, COUNT(*) AS n FROM k WHERE rn = 1 GROUP BY 1)
+SELECT t.source_file, t.n::BIGINT AS rows_in,
+  (t.n - coalesce(t3.n, 0))::BIGINT AS dropped_nulls,
+  (coalesce(t3.n, 0) - coalesce(t4.n, 0))::BIGINT AS dropped_amounts,
+  (coalesce(t4.n, 0) - coalesce(t6.n, 0))::BIGINT AS dropped_dates,
+  (coalesce(t6.n, 0) - coalesce(t7.n, 0))::BIGINT AS dropped_duplicates,
+  coalesce(t7.n, 0)::BIGINT AS rows_kept
+FROM t LEFT JOIN t3 USING (source_file) LEFT JOIN t4 USING (source_file)
+  LEFT JOIN t6 USING (source_file) LEFT JOIN t7 USING (source_file)
+"""
+
 PARSE_AMOUNTS_SQL = r"""
 WITH t AS (
   SELECT source_file, row_no, amount,

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.config import scratch_path
 from orderlake.schemas import SHOP_ORDERS, SHOP_TABLES
@@ -61,7 +62,7 @@ def write_orders_layout(spark: SparkSession, orders: DataFrame, path: str,
 
 def read_orders_layout(spark: SparkSession, path: str) -> DataFrame:
     """The laid-out orders with the original columns (partition columns restored)."""
-    schema = SHOP_ORDERS.schema.add(MONTH_COL, "date")
+    schema = T.StructType(SHOP_ORDERS.schema.fields + [T.StructField(MONTH_COL, T.DateType())])
     return spark.read.schema(schema).parquet(path).select(*SHOP_ORDERS.columns,
                                                           F.col(MONTH_COL))
 
