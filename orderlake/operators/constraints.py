@@ -134,12 +134,17 @@ def _with_rule_and_key_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:
     out = df.withColumn("_reasons", rule_failures(spec))
     clean = F.size(F.col("_reasons")) == 0
     pk = [F.col(c) for c in spec.primary_key]
+    # Rows that cannot lose a key group (a null key, or already rejected) are
+    # spread by a hash of the row instead of gathering in one window group.
+    row_hash = F.xxhash64(*[F.col(c) for c in spec.columns])
     for cols in spec.unique:
         has_key = F.lit(True)
         for c in cols:
             has_key = has_key & F.col(c).isNotNull()
-        w = Window.partitionBy(*[F.col(c) for c in cols], clean, has_key).orderBy(*pk)
-        loses = clean & has_key & (F.row_number().over(w) > 1)
+        competing = clean & has_key
+        spread = F.when(competing, F.lit(0)).otherwise(row_hash)
+        w = Window.partitionBy(*[F.col(c) for c in cols], competing, spread).orderBy(*pk)
+        loses = competing & (F.row_number().over(w) > 1)
         out = out.withColumn("_reasons", F.when(
             loses, F.array_union(F.col("_reasons"), F.array(F.lit(f"unique:{','.join(cols)}"))))
             .otherwise(F.col("_reasons")))

@@ -75,6 +75,30 @@ def global_row_number(df: DataFrame, order_by: Sequence, group_by: Sequence[str]
     return out.withColumn(name, F.col("_rn_before") + 1).drop("_rn_before")
 
 
+def number_by_position(df: DataFrame, position: str, group_by: Sequence[str] = (),
+                       name: str = "row_number", bucket_width: int = 65536) -> DataFrame:
+    """1-based rank of each row by an integer ``position`` within its group
+    (positions unique within a group, gaps allowed), without a checkpoint.
+
+    Positions fall into fixed-width buckets, a deterministic split of every
+    group.  Rows per bucket (one small row per bucket) give each bucket's
+    offset through a window over the group's buckets, and the final
+    ``row_number`` runs within one bucket, so no task holds a whole group.
+    """
+    group_cols = list(group_by)
+    bucket = F.floor(F.col(position) / F.lit(bucket_width)).cast("long")
+    rows = df.withColumn("_bucket", bucket)
+    counts = rows.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_bucket",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*group_cols, "_bucket").orderBy(position)
+    return (rows.join(offsets, [*group_cols, "_bucket"], "inner")
+            .withColumn(name, F.col("_offset") + F.row_number().over(within))
+            .drop("_bucket", "_offset"))
+
+
 def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
                             running_col: str = "running_total") -> DataFrame:
     """Rank rows by ``value`` descending (ties share a rank and leave gaps) and

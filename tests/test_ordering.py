@@ -70,3 +70,14 @@ def test_global_row_number_survives_one_partition(spark):
     df = spark.range(0, 50).withColumn("k", F.col("id") * 2)
     out = global_row_number(df.coalesce(1), ["k"]).orderBy("k").collect()
     assert [r.row_number for r in out] == list(range(1, 51))
+
+
+def test_number_by_position_across_buckets(spark):
+    from orderlake.operators.ordering import number_by_position
+    rng = random.Random(5)
+    rows = [(rng.choice(["f1", "f2", "f3"]), p) for p in rng.sample(range(10_000), 700)]
+    df = spark.createDataFrame(rows, "f string, pos long").repartition(6)
+    got = {(r.f, r.pos): r.n for r in number_by_position(df, "pos", ["f"], "n", 97).collect()}
+    for f in ("f1", "f2", "f3"):
+        ps = sorted(p for ff, p in rows if ff == f)
+        assert [got[(f, p)] for p in ps] == list(range(1, len(ps) + 1))
