@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,6 +57,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """``df`` behind a reliable checkpoint in the session's checkpoint folder.
+
+    A reliable checkpoint writes its rows in a second job that recomputes them
+    unless they are cached, so the rows are persisted (memory, then disk) for
+    the two jobs and released once the files are written.  The result keeps
+    the partitioning of ``df`` and survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for a job's own output."""
     root = checkpoint_root(spark)

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.changes import CANDIDATE_COLUMNS, conform_table
 from orderlake.operators.constraints import rule_failures
-from orderlake.operators.ordering import first_claims
+from orderlake.operators.ordering import first_claims, flag_first
 from orderlake.schemas import CUSTOMERS, SHOP_STATUSES
 
 VIOLATION_COLUMNS = ["batch_no", "change", "change_id", "rule"]
@@ -54,10 +54,11 @@ def apply_change_batches(customers: DataFrame, orders: DataFrame, requests: Data
     # Repeats of an earlier insert of the same batch, key by key.
     in_batch = ins
     for key in ("customer_id", "email"):
-        w = Window.partitionBy("batch_no", key).orderBy("received_at", "request_id")
-        dup = F.col(key).isNotNull() & (F.row_number().over(w) > 1)
-        in_batch = in_batch.withColumn("_rules", F.when(
-            dup, F.array_union("_rules", F.array(F.lit(f"unique:{key}")))).otherwise(F.col("_rules")))
+        ranked = flag_first(in_batch, ["batch_no", key], ["received_at", "request_id"], "_first")
+        dup = F.col(key).isNotNull() & ~F.col("_first")
+        in_batch = ranked.withColumn("_rules", F.when(
+            dup, F.array_union("_rules", F.array(F.lit(f"unique:{key}")))).otherwise(
+            F.col("_rules"))).drop("_first")
 
     # Clashes with customers present before any batch.
     for key in ("customer_id", "email"):

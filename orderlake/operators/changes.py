@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.common import broadcast_if_small, with_scalars
 from orderlake.operators.constraints import conform, rule_failures
-from orderlake.operators.ordering import first_claims, global_row_number
+from orderlake.operators.ordering import first_claims, global_row_number, ordered_neighbours
 from orderlake.schemas import (CUSTOMER_ID_PATTERN, CUSTOMERS, EMAIL_PATTERN, PHONE_PATTERN,
                                SHOP_STATUSES, TableSpec)
 
@@ -256,7 +256,8 @@ def product_price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     """
     catalog = products.select("product_id", F.col("price"), F.col("created_at"))
     usable = (changes.where(F.col("new_price").isNotNull()).distinct()
-              .join(catalog.select("product_id", "created_at"), "product_id", "inner")
+              .join(broadcast_if_small(catalog.select("product_id", "created_at")), "product_id",
+                    "inner")
               .where(F.col("changed_at") >= F.col("created_at")))
     per_time = usable.groupBy("product_id", "changed_at").agg(
         F.max(F.struct("change_id", "new_price")).alias("_c"))
@@ -264,13 +265,14 @@ def product_price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
                               F.col("_c.new_price").alias("price"), F.lit(1).alias("_kind"))
               .unionByName(catalog.select("product_id", F.col("created_at").alias("valid_from"),
                                           "price", F.lit(0).alias("_kind"))))
-    w = Window.partitionBy("product_id").orderBy("valid_from", "_kind")
-    versions = (events.withColumn("_prev", F.lag("price").over(w))
-                .where(F.col("_prev").isNull() | (F.col("price") != F.col("_prev"))))
-    return versions.select(
+    order = ["valid_from", "_kind"]
+    with_prev = ordered_neighbours(events, ["product_id"], order, previous={"_prev": "price"})
+    versions = with_prev.where(F.col("_prev").isNull() | (F.col("price") != F.col("_prev")))
+    history = ordered_neighbours(versions.drop("_prev"), ["product_id"], order,
+                                 following={"valid_to": "valid_from"})
+    return history.select(
         "product_id", F.col("price").cast("decimal(15,2)").alias("price"), "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to")).withColumn(
-        "is_current", F.col("valid_to").isNull())
+        "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 __all__ = ["conform_table", "validate_customers", "validate_new_orders", "append_with_ids",

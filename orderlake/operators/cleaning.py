@@ -196,8 +196,11 @@ def cleaning_audit_by_file(raw: DataFrame, file_col: str = "source_file",
 
     A duplicate counts as dropped in the file of the row that lost; the kept
     row of an order belongs to its own file.  Rows are tagged with their
-    dropping step in one pass, the keep-last flag comes from the same window as
-    cleaning, and everything is counted in one aggregation per file.
+    dropping step in one pass.  Valid rows are first counted per order and
+    position (identical repeats share a position), and the kept position of
+    each order is the largest, found by a partial max aggregate, so an order id
+    repeated on a third of the rows is reduced in every task before any
+    shuffle.  Everything is counted in one aggregation per file.
     """
     order_by = list(order_by)
     std = standardize_strings(require_columns(raw, FEED_COLUMNS, keep=order_by))
@@ -205,17 +208,31 @@ def cleaning_audit_by_file(raw: DataFrame, file_col: str = "source_file",
              | F.col("amount").isNull())
     fail4 = valid_feed_amount(F.col("amount")).isNull()
     fail6 = parse_iso_timestamp_ntz(F.col("date")).isNull()
-    tagged = std.select(*order_by, "order_id",
+    tagged = std.select(*order_by, F.col(file_col).alias("_file"), "order_id",
                         F.when(fail3, 3).when(fail4, 4).when(fail6, 6).alias("drop_step"))
-    valid = tagged.where(F.col("drop_step").isNull())
-    w = Window.partitionBy("order_id").orderBy(*[F.col(c).desc() for c in order_by])
-    kept = valid.withColumn("_rn", F.row_number().over(w))
-    flagged = (tagged.where(F.col("drop_step").isNotNull()).withColumn("_rn", F.lit(None))
-               .unionByName(kept))
-    return flagged.groupBy(F.col(file_col).alias("source_file")).agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("drop_step") == 3).alias("dropped_nulls"),
-        F.count_if(F.col("drop_step") == 4).alias("dropped_amounts"),
-        F.count_if(F.col("drop_step") == 6).alias("dropped_dates"),
-        F.count_if(F.col("_rn") > 1).alias("dropped_duplicates"),
-        F.count_if(F.col("_rn") == 1).alias("rows_kept"))
+    dropped = tagged.where(F.col("drop_step").isNotNull()).select(
+        "_file", "drop_step", F.lit(1).cast("long").alias("_rows"),
+        F.lit(0).cast("long").alias("_kept"))
+    copies = (tagged.where(F.col("drop_step").isNull())
+              .groupBy("order_id", *order_by, "_file")
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    last = copies.groupBy("order_id").agg(F.max(F.struct(*order_by)).alias("_last"))
+    marks = last.select(F.col("order_id").alias("_oid"),
+                        *[F.col(f"_last.{c}").alias(f"_k{i}") for i, c in enumerate(order_by)],
+                        F.lit(1).cast("long").alias("_kept"))
+    cond = F.col("order_id") == F.col("_oid")
+    for i, c in enumerate(order_by):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    valid = copies.join(marks, cond, "left").select(
+        "_file", F.lit(None).cast("int").alias("drop_step"), "_rows",
+        F.coalesce(F.col("_kept"), F.lit(0)).cast("long").alias("_kept"))
+    counted = dropped.unionByName(valid)
+    return counted.groupBy(F.col("_file").alias("source_file")).agg(
+        F.sum("_rows").alias("rows_in"),
+        F.sum(F.when(F.col("drop_step") == 3, F.col("_rows")).otherwise(0)).alias("dropped_nulls"),
+        F.sum(F.when(F.col("drop_step") == 4, F.col("_rows")).otherwise(0)).alias(
+            "dropped_amounts"),
+        F.sum(F.when(F.col("drop_step") == 6, F.col("_rows")).otherwise(0)).alias("dropped_dates"),
+        F.sum(F.when(F.col("drop_step").isNull(), F.col("_rows") - F.col("_kept"))
+              .otherwise(0)).alias("dropped_duplicates"),
+        F.sum("_kept").alias("rows_kept"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.config import frozen
+
 # Row bound under which a side table is broadcast explicitly.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -59,12 +61,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    from orderlake.config import checkpoint_root
-    checkpoint_root(spark)
     # Hashing every column is deterministic without the sort that a
     # round-robin repartition performs for safe task retries.
     spread = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return spread.checkpoint(eager=True)
+    return frozen(spread)
 
 
 def completed(orders: DataFrame) -> DataFrame:

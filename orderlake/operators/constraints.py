@@ -9,10 +9,12 @@ parent rows stayed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.config import frozen
 from orderlake.operators.common import broadcast_if_small
+from orderlake.operators.ordering import flag_first
 from orderlake.schemas import (CUSTOMER_ID_PATTERN, EMAIL_PATTERN, FOREIGN_KEYS,
                                SHOP_STATUSES, SHOP_TABLES, TableSpec)
 
@@ -128,27 +130,25 @@ def _with_rule_and_key_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``_reasons``: broken row rules plus 'unique:<cols>' for rows that lose a key group.
 
     Within a key group, among rows breaking no row rule, the smallest primary
-    key stays.  Groups are keyed by value, so each window holds only the rows
-    sharing one value.
+    key stays; identical rows are told apart by a row id that a checkpoint
+    freezes, so a retried task sees the same ids.  The winner of each group
+    comes from a partial min aggregate joined back on key, primary key and row
+    id, so no task holds a whole key group, however often a value repeats.
     """
-    out = df.withColumn("_reasons", rule_failures(spec))
+    out = frozen(df.withColumn("_reasons", rule_failures(spec))
+                 .withColumn("_row_id", F.monotonically_increasing_id()))
     clean = F.size(F.col("_reasons")) == 0
-    pk = [F.col(c) for c in spec.primary_key]
-    # Rows that cannot lose a key group (a null key, or already rejected) are
-    # spread by a hash of the row instead of gathering in one window group.
-    row_hash = F.xxhash64(*[F.col(c) for c in spec.columns])
     for cols in spec.unique:
         has_key = F.lit(True)
         for c in cols:
             has_key = has_key & F.col(c).isNotNull()
-        competing = clean & has_key
-        spread = F.when(competing, F.lit(0)).otherwise(row_hash)
-        w = Window.partitionBy(*[F.col(c) for c in cols], competing, spread).orderBy(*pk)
-        loses = competing & (F.row_number().over(w) > 1)
-        out = out.withColumn("_reasons", F.when(
+        flagged = flag_first(out.withColumn("_cmp", clean & has_key), [*cols, "_cmp"],
+                             [*spec.primary_key, "_row_id"], "_first")
+        loses = F.col("_cmp") & ~F.col("_first")
+        out = flagged.withColumn("_reasons", F.when(
             loses, F.array_union(F.col("_reasons"), F.array(F.lit(f"unique:{','.join(cols)}"))))
-            .otherwise(F.col("_reasons")))
-    return out
+            .otherwise(F.col("_reasons"))).drop("_cmp", "_first")
+    return out.drop("_row_id")
 
 
 def _with_fk_reason(child: DataFrame, accepted_parent: DataFrame, child_col: str,

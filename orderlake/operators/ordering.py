@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.config import checkpoint_root, shuffle_partitions
+from orderlake.config import frozen, shuffle_partitions
+from orderlake.operators.common import broadcast_if_small
 
 
 def _as_cols(cols: Sequence) -> list:
@@ -31,18 +32,15 @@ def ordered_prefix(df: DataFrame, order_by: Sequence, measures: dict,
     ``order_by`` must identify rows uniquely within a group (add a tie-break
     column otherwise).  Measures are column expressions summed as given.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or shuffle_partitions(spark)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
     order_cols = _as_cols(order_by)
     group_cols = list(group_by)
     names = list(measures)
     tmp = {f"_m_{i}": measures[name] for i, name in enumerate(names)}
 
-    ranged = (df.withColumns(tmp)
-              .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = frozen(df.withColumns(tmp)
+                    .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
+                    .withColumn("_pid", F.spark_partition_id()))
 
     totals = ranged.groupBy(*group_cols, "_pid").agg(
         *[F.sum(c).alias(f"_t{c}") for c in tmp])
@@ -99,6 +97,85 @@ def number_by_position(df: DataFrame, position: str, group_by: Sequence[str] = (
             .drop("_bucket", "_offset"))
 
 
+def ordered_neighbours(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
+                       previous: dict | None = None, following: dict | None = None,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add, per group in ``order_by`` order, the value of a column on the
+    previous row (``previous``: new name -> column) and on the next row
+    (``following``), like ``lag`` and ``lead`` but without a per-group window.
+
+    Rows are range-partitioned on group and order (sampled bounds split a hot
+    group over many partitions) and frozen by a checkpoint.  ``lag``/``lead``
+    run within each partition; the first and last row of every (group,
+    partition) pair, one small row each, supply the values across partition
+    edges.  ``order_by`` must identify rows within a group.
+    """
+    previous, following = dict(previous or {}), dict(following or {})
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    groups, order_cols = list(group_by), _as_cols(order_by)
+    ranged = frozen(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
+                    .withColumn("_pid", F.spark_partition_id()))
+    within = Window.partitionBy("_pid", *groups).orderBy(*order_cols)
+    order_struct = F.struct(*order_cols)
+    values = {**{f"_p{i}": F.col(c) for i, c in enumerate(previous.values())},
+              **{f"_f{i}": F.col(c) for i, c in enumerate(following.values())}}
+    edges = ranged.groupBy(*groups, "_pid").agg(
+        F.max(F.struct(order_struct.alias("o"), *[v.alias(k) for k, v in values.items()
+                                                   if k.startswith("_p")])).alias("_last"),
+        F.min(F.struct(order_struct.alias("o"), *[v.alias(k) for k, v in values.items()
+                                                   if k.startswith("_f")])).alias("_first"))
+    across = Window.partitionBy(*groups).orderBy("_pid")
+    edges = edges.select(
+        *groups, "_pid",
+        *[F.lag(F.col(f"_last._p{i}")).over(across).alias(f"_ep{i}") for i in range(len(previous))],
+        *[F.lead(F.col(f"_first._f{i}")).over(across).alias(f"_ef{i}")
+          for i in range(len(following))])
+    local = ranged.withColumns({
+        "_is_head": F.lag(F.lit(1)).over(within).isNull(),
+        "_is_tail": F.lead(F.lit(1)).over(within).isNull(),
+        **{f"_lp{i}": F.lag(c).over(within) for i, c in enumerate(previous.values())},
+        **{f"_lf{i}": F.lead(c).over(within) for i, c in enumerate(following.values())}})
+    # Edges hold one row per (group, partition); broadcast only below a row bound.
+    joined = local.join(broadcast_if_small(edges), [*groups, "_pid"], "left")
+    out = joined.withColumns({
+        **{name: F.when(F.col("_is_head"), F.col(f"_ep{i}")).otherwise(F.col(f"_lp{i}"))
+           for i, name in enumerate(previous)},
+        **{name: F.when(F.col("_is_tail"), F.col(f"_ef{i}")).otherwise(F.col(f"_lf{i}"))
+           for i, name in enumerate(following)}})
+    helpers = ["_pid", "_is_head", "_is_tail",
+               *[f"_{k}{i}" for k in ("lp", "ep") for i in range(len(previous))],
+               *[f"_{k}{i}" for k in ("lf", "ef") for i in range(len(following))]]
+    return out.drop(*helpers)
+
+
+def flag_first(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str],
+               name: str = "is_first") -> DataFrame:
+    """Add boolean ``name``: true on the first row of each group in ascending
+    ``order_by`` order, false on the others.
+
+    The first ordering values of each group come from a ``min`` over a struct,
+    which Spark aggregates partially in every task before the shuffle, so a hot
+    group reaches the exchange as one row per task.  The result joins back on
+    the group and ordering columns together (nulls match nulls), so the join
+    spreads a hot group over many tasks instead of one window.  ``order_by``
+    must identify a row within its group; rows tied with the first are all
+    flagged.
+    """
+    groups, order = list(group_by), list(order_by)
+    firsts = df.groupBy(*groups).agg(F.min(F.struct(*order)).alias("_first"))
+    right = firsts.select(*[F.col(g).alias(f"_fg{i}") for i, g in enumerate(groups)],
+                          *[F.col(f"_first.{o}").alias(f"_fo{j}") for j, o in enumerate(order)],
+                          F.lit(True).alias("_hit"))
+    cond = None
+    for left, other in ([(g, f"_fg{i}") for i, g in enumerate(groups)]
+                        + [(o, f"_fo{j}") for j, o in enumerate(order)]):
+        term = F.col(left).eqNullSafe(F.col(other))
+        cond = term if cond is None else cond & term
+    joined = df.join(right, cond, "left")
+    return joined.withColumn(name, F.coalesce(F.col("_hit"), F.lit(False))).drop(
+        *[f"_fg{i}" for i in range(len(groups))], *[f"_fo{j}" for j in range(len(order))], "_hit")
+
+
 def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
                             running_col: str = "running_total") -> DataFrame:
     """Rank rows by ``value`` descending (ties share a rank and leave gaps) and
@@ -175,21 +252,17 @@ def first_claims(claims: DataFrame, item: str, order_by: Sequence[str], key: str
     claim remains.  Keys are resolved with partial aggregation, so a hot key
     does not gather its claims in one task.  Returns the accepted item ids.
     """
-    spark = claims.sparkSession
-    checkpoint_root(spark)
     order_struct = F.struct(*[F.col(c) for c in order_by], F.col(item))
-    remaining = claims.select(item, key, order_struct.alias("_ord")).checkpoint(eager=True)
+    remaining = frozen(claims.select(item, key, order_struct.alias("_ord")))
     accepted = []
     while not remaining.isEmpty():
-        first = remaining.groupBy(key).agg(F.min("_ord").alias("_first"))
-        flagged = remaining.join(first, key).withColumn(
-            "_is_first", F.col("_ord") == F.col("_first"))
-        winners = (flagged.groupBy(item).agg(F.bool_and("_is_first").alias("_all"))
-                   .where("_all").select(item)).checkpoint(eager=True)
+        flagged = flag_first(remaining, [key], ["_ord"], "_is_first")
+        winners = frozen(flagged.groupBy(item).agg(F.bool_and("_is_first").alias("_all"))
+                         .where("_all").select(item))
         taken_keys = remaining.join(winners, item, "left_semi").select(key).distinct()
         losers = remaining.join(taken_keys, key, "left_semi").select(item)
         settled = winners.unionByName(losers).distinct()
-        remaining = remaining.join(settled, item, "left_anti").checkpoint(eager=True)
+        remaining = frozen(remaining.join(settled, item, "left_anti"))
         accepted.append(winners)
     if not accepted:
         return claims.select(item).where(F.lit(False))

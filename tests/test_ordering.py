@@ -7,7 +7,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from orderlake.operators.ordering import (exact_quantiles, first_claims, global_row_number,
+from orderlake.operators.ordering import (exact_quantiles, first_claims, flag_first,
+                                          global_row_number, ordered_neighbours,
                                           rank_with_running_total)
 
 
@@ -81,3 +82,35 @@ def test_number_by_position_across_buckets(spark):
     for f in ("f1", "f2", "f3"):
         ps = sorted(p for ff, p in rows if ff == f)
         assert [got[(f, p)] for p in ps] == list(range(1, len(ps) + 1))
+
+
+def test_ordered_neighbours_equal_lag_and_lead_with_a_hot_group(spark):
+    rng = random.Random(5)
+    # Group "hot" holds most rows so it spans several range partitions; a null
+    # group and a one-row group are odd cases.
+    rows = [("hot", i, rng.choice([None, 1, 2, 3])) for i in range(600)]
+    rows += [("a", i * 2, i) for i in range(20)] + [("solo", 7, 70)] + [(None, i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, k long, v long").repartition(4)
+    out = ordered_neighbours(df, ["g"], ["k"], previous={"prev_v": "v"},
+                             following={"next_k": "k"}, num_partitions=6)
+    got = {(r.g, r.k): (r.prev_v, r.next_k) for r in out.collect()}
+    assert len(got) == len(rows)
+    for g in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        for i, (_, k, _) in enumerate(mine):
+            prev_v = mine[i - 1][2] if i > 0 else None
+            next_k = mine[i + 1][1] if i + 1 < len(mine) else None
+            assert got[(g, k)] == (prev_v, next_k)
+
+
+def test_flag_first_marks_one_row_per_group(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice(["x", "y", None]), rng.randint(0, 5), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, t long, id long").repartition(3)
+    got = {r.id: r.first for r in flag_first(df, ["g"], ["t", "id"], "first").collect()}
+    assert len(got) == len(rows)
+    for g in ["x", "y", None]:
+        mine = [r for r in rows if r[0] == g]
+        if mine:
+            best = min(mine, key=lambda r: (r[1], r[2]))
+            assert [r[2] for r in mine if got[r[2]]] == [best[2]]
