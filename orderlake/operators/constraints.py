@@ -9,6 +9,7 @@ parent rows stayed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,17 +127,31 @@ def find_orphan_rows(tables: dict) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _with_row_id(df: DataFrame) -> DataFrame:
+    """Add ``_row_id``, the same for a row however often it is recomputed.
+
+    For a Parquet scan it is the row's file and position, which costs nothing.
+    Otherwise generated ids are frozen by a checkpoint, so a retried task sees
+    the same ids.
+    """
+    try:
+        return df.withColumn("_row_id", F.struct(F.col("_metadata.file_path").alias("f"),
+                                                 F.col("_metadata.row_index").alias("i")))
+    except AnalysisException:
+        return frozen(df.withColumn("_row_id", F.struct(
+            F.lit("").alias("f"), F.monotonically_increasing_id().alias("i"))))
+
+
 def _with_rule_and_key_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``_reasons``: broken row rules plus 'unique:<cols>' for rows that lose a key group.
 
     Within a key group, among rows breaking no row rule, the smallest primary
-    key stays; identical rows are told apart by a row id that a checkpoint
-    freezes, so a retried task sees the same ids.  The winner of each group
-    comes from a partial min aggregate joined back on key, primary key and row
-    id, so no task holds a whole key group, however often a value repeats.
+    key stays; identical rows are told apart by a stable row id.  The winner of
+    each group comes from a partial min aggregate joined back on key, primary
+    key and row id, so no task holds a whole key group, however often a value
+    repeats.
     """
-    out = frozen(df.withColumn("_reasons", rule_failures(spec))
-                 .withColumn("_row_id", F.monotonically_increasing_id()))
+    out = _with_row_id(df.withColumn("_reasons", rule_failures(spec)))
     clean = F.size(F.col("_reasons")) == 0
     for cols in spec.unique:
         has_key = F.lit(True)

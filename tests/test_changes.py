@@ -156,6 +156,20 @@ def test_load_shop_tables_laws(spark, odd_dir):
     assert loaded["customers"].groupBy("email").count().where("count > 1").count() == 0
 
 
+def test_load_shop_tables_keeps_one_of_identical_rows(spark, odd_dir):
+    t = tables.shop_tables(spark, odd_dir)
+    # In-memory copies are no file scan, so rows get generated, frozen ids.
+    single = {name: spark.createDataFrame(df.limit(60).collect(), df.schema)
+              for name, df in t.items()}
+    doubled = dict(single, customers=single["customers"].unionByName(single["customers"]))
+    once, _ = constraints.load_shop_tables(single)
+    twice, rejected = constraints.load_shop_tables(doubled)
+    n_rej = rejected.where(F.col("table_name") == "customers").count()
+    assert twice["customers"].count() + n_rej == 2 * single["customers"].count()
+    assert twice["customers"].groupBy("customer_id").count().where("count > 1").count() == 0
+    assert sorted(twice["customers"].collect()) == sorted(once["customers"].collect())
+
+
 def test_merge_is_idempotent_and_order_free(spark, sf001):
     orders = read_table(spark, sf001, "shop_orders")
     events = read_table(spark, sf001, "order_updates")
