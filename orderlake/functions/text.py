@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +61,58 @@ def is_decimal_text(text: Column) -> Column:
 def host_of(url: Column) -> Column:
     """The part of a URL between '://' and the next '/', lower-cased."""
     return F.lower(F.regexp_extract(url, r"://([^/]*)", 1))
+
+
+def _fold_table() -> tuple:
+    """Letters with diacritics and the ASCII letters they are written on.
+
+    Built by rule: every letter of the Latin-1 Supplement, Latin Extended-A
+    and -B and Latin Extended Additional blocks (all Vietnamese letters among
+    them) whose canonical decomposition starts with an ASCII letter maps to
+    that letter.  đ and Đ do not decompose and map to d and D.
+    """
+    src, dst = [], []
+    for cp in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
+        ch = chr(cp)
+        base = unicodedata.normalize("NFD", ch)[0]
+        if base != ch and base.isascii() and base.isalpha():
+            src.append(ch)
+            dst.append(base)
+    return "".join(src) + "đĐ", "".join(dst) + "dD"
+
+
+FOLD_FROM, FOLD_TO = _fold_table()
+
+
+def fold_diacritics(col: Column) -> Column:
+    """Letters without their diacritics (``Hà Nội`` -> ``Ha Noi``); combining
+    marks of decomposed text are dropped too."""
+    return F.regexp_replace(F.translate(col, FOLD_FROM, FOLD_TO), r"\p{M}+", "")
+
+
+# City spellings that stand for another city name, after folding (our own list).
+CITY_ALIASES = {
+    "hcm": "ho chi minh",
+    "tphcm": "ho chi minh",
+    "sai gon": "ho chi minh",
+    "saigon": "ho chi minh",
+    "sg": "ho chi minh",
+    "hn": "ha noi",
+}
+# Leading words meaning "city" or "province" that a city key drops (our own list).
+CITY_PREFIXES = ("thanh pho", "tp", "tinh")
+
+
+def city_key(col: Column) -> Column:
+    """A comparison key for city spellings: diacritics folded, lower case,
+    punctuation and runs of white space turned into single spaces, a leading
+    "city"/"province" word dropped and common abbreviations expanded.  Null
+    when nothing is left."""
+    s = F.lower(fold_diacritics(col))
+    s = F.regexp_replace(s, r"[.,\-_/]", " ")
+    s = F.trim(F.regexp_replace(s, r"[\s\p{Z}]+", " "))
+    s = F.regexp_replace(s, "^(" + "|".join(CITY_PREFIXES) + ") ", "")
+    out = F.when(s == "", F.lit(None).cast("string"))
+    for alias, name in CITY_ALIASES.items():
+        out = out.when(s == alias, F.lit(name))
+    return out.otherwise(s)

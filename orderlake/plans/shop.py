@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import lookup, reports
+from orderlake.operators import lookup, profile, reports
 from orderlake.sources.tables import read_table
 
 # Defaults used by the runnable jobs below.
@@ -276,3 +276,29 @@ p AS (SELECT * FROM m ORDER BY order_id LIMIT 20 OFFSET 20)
 SELECT p.*, t.total, 2 AS page, 20 AS page_size, CAST(ceil(t.total / 20.0) AS BIGINT) AS pages
 FROM t LEFT JOIN p ON TRUE
 """
+
+
+def customer_city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each customer city, to plan a clean-up of the city column."""
+    return profile.city_spellings(_customers(spark, folder))
+
+
+CUSTOMER_CITY_SPELLINGS_SQL = r"""
+WITH f AS (
+  SELECT city AS spelling,
+    regexp_replace(trim(regexp_replace(regexp_replace(
+      lower(strip_accents(replace(replace(city, 'đ', 'd'), 'Đ', 'D'))),
+      '[.,\-_/]', ' ', 'g'), '[\s\p{Z}]+', ' ', 'g')), '^(thanh pho|tp|tinh) ', '') AS k
+  FROM customers WHERE city IS NOT NULL),
+g AS (
+  SELECT CASE WHEN k = '' THEN NULL
+              WHEN k IN ('hcm', 'tphcm', 'sai gon', 'saigon', 'sg') THEN 'ho chi minh'
+              WHEN k = 'hn' THEN 'ha noi' ELSE k END AS city_key,
+         spelling, COUNT(*)::BIGINT AS customers
+  FROM f GROUP BY 1, 2)
+SELECT city_key, spelling, customers,
+  COUNT(*) OVER (PARTITION BY city_key)::BIGINT AS spellings,
+  SUM(customers) OVER (PARTITION BY city_key)::BIGINT AS city_customers,
+  row_number() OVER (PARTITION BY city_key ORDER BY customers DESC, spelling) = 1 AS is_most_common
+FROM g
+"""

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderlake.operators import changes, lines, lookup, reports, web
+from orderlake.operators import changes, lines, lookup, profile, reports, web
 from orderlake.schemas import CUSTOMERS
 
 
@@ -141,3 +141,22 @@ def test_shop_report_ties_and_gaps(spark):
     assert [(r.customer_id, r.consecutive_months) for r in streaks] == [("C1", 2)]
     with pytest.raises(ValueError):
         reports.top_customers(orders, customers, 51)
+
+
+def test_city_spellings_fold_case_space_marks_and_abbreviations(spark):
+    decomposed = "Ha\u0300 No\u0323\u0302i"   # "Hà Nội" written with combining marks
+    cities = ["Hà Nội", "  Hà Nội ", "HA NOI", decomposed, "hn", "TP.HCM", "Tp. Hồ Chí Minh",
+              "Sài Gòn", "hcm", "Đà Nẵng", "da-nang", "   ", None, "Huế"]
+    df = spark.createDataFrame([(f"C{i:09d}", c) for i, c in enumerate(cities)],
+                               "customer_id string, city string")
+    out = {r.spelling: r for r in profile.city_spellings(df).collect()}
+    assert None not in out
+    assert {s for s, r in out.items() if r.city_key == "ha noi"} == {
+        "Hà Nội", "  Hà Nội ", "HA NOI", decomposed, "hn"}
+    assert {s for s, r in out.items() if r.city_key == "ho chi minh"} == {
+        "TP.HCM", "Tp. Hồ Chí Minh", "Sài Gòn", "hcm"}
+    assert out["da-nang"].city_key == "da nang" and out["Đà Nẵng"].spellings == 2
+    assert out["   "].city_key is None
+    assert out["Huế"].city_key == "hue" and out["Huế"].is_most_common
+    assert sum(r.is_most_common for r in out.values() if r.city_key == "ha noi") == 1
+    assert out["HA NOI"].city_customers == 5
