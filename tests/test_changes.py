@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import batches, changes, constraints
 from orderlake.plans import tables
-from orderlake.schemas import SHOP_STATUSES
+from orderlake.schemas import FOREIGN_KEYS, SHOP_STATUSES, SHOP_TABLES
 from orderlake.sources.tables import read_table
 
 NOW = dt.datetime(2026, 1, 1)
@@ -170,6 +170,57 @@ def test_load_shop_tables_keeps_one_of_identical_rows(spark, odd_dir):
     assert sorted(twice["customers"].collect()) == sorted(once["customers"].collect())
 
 
+def _load_one_by_one(judged: dict) -> list:
+    """Keys and references resolved row by row over collected rows.
+
+    ``judged`` maps a table name to rows of (row, rule failures, file position).
+    """
+    reasons = {name: [set(r) for _, r, _ in rows] for name, rows in judged.items()}
+    for name, rows in judged.items():
+        spec = SHOP_TABLES[name]
+        for cols in spec.unique:
+            held = set()
+            order = sorted(range(len(rows)), key=lambda i: (
+                tuple(rows[i][0][c] for c in spec.primary_key), rows[i][2]))
+            for i in order:
+                key = tuple(rows[i][0][c] for c in cols)
+                if reasons[name][i] or any(v is None for v in key):
+                    continue
+                if key in held:
+                    reasons[name][i].add("unique:" + ",".join(cols))
+                held.add(key)
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        ok = {judged[parent][i][0][pcol] for i in range(len(judged[parent]))
+              if not reasons[parent][i]}
+        for i, (row, _, _) in enumerate(judged[child]):
+            if row[col] is not None and row[col] not in ok:
+                reasons[child][i].add("foreign_key:" + col)
+    out = []
+    for name, rows in judged.items():
+        pk = SHOP_TABLES[name].primary_key
+        for i, (row, _, _) in enumerate(rows):
+            if reasons[name][i]:
+                key = ",".join(str(row[c]) for c in pk if row[c] is not None)
+                out.append((name, key, tuple(sorted(reasons[name][i]))))
+    return sorted(out)
+
+
+def test_load_shop_tables_equals_row_by_row(spark, odd_dir):
+    t = tables.shop_tables(spark, odd_dir)
+    judged = {}
+    for name, df in t.items():
+        spec = SHOP_TABLES[name]
+        rows = (constraints.conform(df, spec)
+                .select("*", constraints.rule_failures(spec).alias("_rules"),
+                        F.col("_metadata.row_index").alias("_pos")).collect())
+        judged[name] = [(r.asDict(), r["_rules"], r["_pos"]) for r in rows]
+    _, rejected = constraints.load_shop_tables(t)
+    got = sorted((r.table_name, r.row_key, tuple(r.reasons)) for r in rejected.collect())
+    assert got == _load_one_by_one(judged)
+    kinds = {reason.split(":")[0] for _, _, rs in got for reason in rs}
+    assert {"unique", "foreign_key"} <= kinds
+
+
 def test_merge_is_idempotent_and_order_free(spark, sf001):
     orders = read_table(spark, sf001, "shop_orders")
     events = read_table(spark, sf001, "order_updates")
