@@ -62,10 +62,13 @@ def frozen(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint writes its rows in a second job that recomputes them
     unless they are cached, so the rows are persisted (memory, then disk) for
-    the two jobs and released once the files are written.  The result keeps
-    the partitioning of ``df`` and survives lost executors.
+    the two jobs and released once the files are written; rows the caller
+    already cached stay cached.  The result keeps the partitioning of ``df``
+    and survives lost executors.
     """
     checkpoint_root(df.sparkSession)
+    if df.storageLevel != StorageLevel.NONE:
+        return df.checkpoint(eager=True)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)

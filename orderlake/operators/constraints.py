@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.config import frozen
-from orderlake.operators.common import broadcast_if_small
 from orderlake.operators.ordering import flag_first
 from orderlake.schemas import (CUSTOMER_ID_PATTERN, EMAIL_PATTERN, FOREIGN_KEYS,
                                SHOP_STATUSES, SHOP_TABLES, TableSpec)
@@ -111,9 +110,13 @@ def check_unique_keys(tables: dict) -> DataFrame:
 
 def check_foreign_keys(child: DataFrame, parent: DataFrame, child_table: str, child_col: str,
                        parent_col: str) -> DataFrame:
-    """Child rows whose non-null value has no parent row."""
+    """Child rows whose non-null value has no parent row.
+
+    Parent keys grow with the data, so the join is left to adaptive execution,
+    which broadcasts them only when the shuffled keys turn out small.
+    """
     spec = SHOP_TABLES[child_table]
-    keys = broadcast_if_small(parent.select(F.col(parent_col).alias(child_col)).distinct())
+    keys = parent.select(F.col(parent_col).alias(child_col)).distinct()
     orphans = child.where(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
     return orphans.select(F.lit(f"{child_table}.{child_col}").alias("relationship"),
                           row_key(spec).alias("child_key"),
