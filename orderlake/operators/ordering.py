@@ -51,8 +51,9 @@ def ordered_prefix(df: DataFrame, order_by: Sequence, measures: dict,
         *[F.coalesce(F.sum(f"_t{c}").over(before_parts), F.lit(0)).alias(f"_o{c}")
           for c in tmp])
     # Without groups the offsets hold one row per partition: a proven bound.
-    if not group_cols:
-        offsets = F.broadcast(offsets)
+    # With groups they hold one row per (group, partition) and are counted
+    # first; a broadcast spares the shuffle of the ranged rows.
+    offsets = F.broadcast(offsets) if not group_cols else broadcast_if_small(offsets)
     joined = ranged.join(offsets, [*group_cols, "_pid"], "left")
 
     within = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(
@@ -182,7 +183,9 @@ def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
     add the sum of ``value`` over all rows whose value is at least the row's.
 
     Rows are first reduced to distinct values, which are then ordered; the
-    result joins back on the value, so tied rows get identical figures.
+    result joins back on the value, so tied rows get identical figures.  The
+    per-value figures are broadcast below a row bound, so a value shared by
+    many rows never gathers them in one task.
     """
     distinct = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"),
                                      F.sum(value).alias("_s"))
@@ -192,7 +195,7 @@ def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
         value,
         (F.col("_n_before") + 1).cast("int").alias(rank_col),
         (F.col("_s_before") + F.col("_s")).alias(running_col))
-    return df.join(ranks, value, "inner")
+    return df.join(broadcast_if_small(ranks), value, "inner")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
