@@ -89,16 +89,21 @@ def amount_tier(amount: Column) -> Column:
     return expr
 
 
-def enrich(df: DataFrame) -> DataFrame:
-    """Add amount_tier, day_of_week (English name), ISO week_num and is_weekend."""
+def calendar_features(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """Add day_of_week (full English name), ISO week_num and is_weekend
+    (Saturday or Sunday) of ``date_col``."""
     return df.withColumns({
-        "amount_tier": amount_tier(F.col("amount")),
-        "day_of_week": F.date_format("date", "EEEE"),
-        "week_num": F.weekofyear("date").cast("int"),
-        "is_weekend": F.weekday("date") >= 5,
+        "day_of_week": F.date_format(date_col, "EEEE"),
+        "week_num": F.weekofyear(date_col).cast("int"),
+        "is_weekend": F.weekday(date_col) >= 5,
     })
 
 
+def enrich(df: DataFrame) -> DataFrame:
+    """Add amount_tier and the calendar features of the order date."""
+    return calendar_features(df.withColumn("amount_tier", amount_tier(F.col("amount"))))
+
+
 def processed_at_text(now: datetime | None = None) -> str:
     """One ISO-8601 run time shared by every row of a run."""
     return (now or datetime.now()).isoformat()

@@ -129,3 +129,12 @@ def test_status_totals_records_are_sorted(spark, sf001):
     rows = feed_ops.status_totals(clean, with_records=True).collect()
     for r in rows:
         assert r.order_ids == sorted(r.order_ids) and len(r.order_ids) == r.n
+
+
+def test_calendar_features_use_iso_weeks(spark):
+    rows = [(dt.date(2024, 1, 6),), (dt.date(2024, 12, 30),), (dt.date(2021, 1, 3),), (None,)]
+    df = spark.createDataFrame(rows, "date date")
+    got = [(r.day_of_week, r.week_num, r.is_weekend)
+           for r in cleaning.calendar_features(df).orderBy(F.col("date").asc_nulls_last()).collect()]
+    assert got == [("Sunday", 53, True), ("Saturday", 1, True), ("Monday", 1, False),
+                   (None, None, None)]
