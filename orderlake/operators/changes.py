@@ -275,7 +275,31 @@ def product_price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def order_status_history(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Status versions of every order, from its valid status events.
+
+    Events with a status outside the shop statuses or naming an unknown order
+    are left out, and identical repeated events count once.  Per order, events
+    are taken in (updated_at, update_id) order; an event opens a version when
+    its status differs from the previous event's.  A version lasts until the
+    next one opens (valid_to null and is_current true for the last), and
+    ``opened_by`` is the update that opened it.  An order with many events is
+    spread over range partitions, not held by one task.
+    """
+    valid = (classify_status_events(orders, events).where(F.col("_problem").isNull())
+             .select("order_id", "update_id", "status", "updated_at").distinct())
+    order = ["updated_at", "update_id"]
+    with_prev = ordered_neighbours(valid, ["order_id"], order, previous={"_prev": "status"})
+    opened = with_prev.where(F.col("_prev").isNull() | (F.col("status") != F.col("_prev")))
+    history = ordered_neighbours(opened.drop("_prev"), ["order_id"], order,
+                                 following={"valid_to": "updated_at"})
+    return history.select("order_id", "status", F.col("updated_at").alias("valid_from"),
+                          "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                          F.col("update_id").alias("opened_by"))
+
+
 __all__ = ["conform_table", "validate_customers", "validate_new_orders", "append_with_ids",
            "insert_ignore", "register_customers", "update_where", "update_order_status",
-           "delete_cascade", "delete_blockers", "order_status_merge", "product_price_history",
+           "delete_cascade", "delete_blockers", "order_status_merge", "order_status_history",
+           "product_price_history",
            "conform", "rule_failures"]

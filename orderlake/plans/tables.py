@@ -148,6 +148,31 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Status versions of every order from its valid events, to see how long
+    orders stay in each status."""
+    return changes.order_status_history(read_table(spark, folder, "shop_orders"),
+                                        read_table(spark, folder, "order_updates"))
+
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT u.order_id, u.update_id, u.status, u.updated_at FROM order_updates u
+  WHERE u.status IN ('pending','processing','completed','cancelled','refunded')
+    AND EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = u.order_id)),
+e AS (
+  SELECT *, LAG(status) OVER (PARTITION BY order_id ORDER BY updated_at, update_id) AS prev
+  FROM v),
+s AS (SELECT * FROM e WHERE prev IS NULL OR prev <> status),
+h AS (
+  SELECT order_id, status, updated_at AS valid_from,
+    LEAD(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at, update_id) AS valid_to,
+    update_id AS opened_by
+  FROM s)
+SELECT order_id, status, valid_from, valid_to, valid_to IS NULL AS is_current, opened_by FROM h
+"""
+
+
 def apply_change_batches(spark: SparkSession, folder: str,
                          now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Apply weekly batches all-or-nothing; writes violations and final tables."""

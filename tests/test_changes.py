@@ -272,3 +272,28 @@ def test_update_order_status_rejects_unknown_status(spark, sf001):
                                       "refunded")
     assert out.count() == orders.count()
     assert out.exceptAll(orders).count() <= 3
+
+
+def test_order_status_history_by_hand(spark):
+    orders = spark.createDataFrame([(1,), (2,)], "order_id long")
+    t = dt.datetime
+    events = spark.createDataFrame([
+        (10, 1, "pending", t(2024, 1, 1)),
+        (11, 1, "pending", t(2024, 1, 2)),       # same status: no new version
+        (12, 1, "completed", t(2024, 1, 3)),
+        (12, 1, "completed", t(2024, 1, 3)),     # delivered twice
+        (14, 1, "refunded", t(2024, 1, 5)),
+        (13, 1, "cancelled", t(2024, 1, 5)),     # same time, smaller id: comes first
+        (20, 2, "shipped", t(2024, 1, 1)),       # not a shop status
+        (21, 2, None, t(2024, 1, 2)),
+        (22, 2, "processing", t(2024, 1, 3)),
+        (30, 3, "pending", t(2024, 1, 1)),       # unknown order
+    ], "update_id long, order_id long, status string, updated_at timestamp")
+    got = sorted(tuple(r) for r in changes.order_status_history(orders, events).collect())
+    assert got == sorted([
+        (1, "pending", t(2024, 1, 1), t(2024, 1, 3), False, 10),
+        (1, "completed", t(2024, 1, 3), t(2024, 1, 5), False, 12),
+        (1, "cancelled", t(2024, 1, 5), t(2024, 1, 5), False, 13),
+        (1, "refunded", t(2024, 1, 5), None, True, 14),
+        (2, "processing", t(2024, 1, 3), None, True, 22),
+    ])
