@@ -63,8 +63,9 @@ def frozen(df: DataFrame) -> DataFrame:
     A reliable checkpoint writes its rows in a second job that recomputes them
     unless they are cached, so the rows are persisted (memory, then disk) for
     the two jobs and released once the files are written; rows the caller
-    already cached stay cached.  The result keeps the partitioning of ``df``
-    and survives lost executors.
+    already cached stay cached.  The rows stay in the partitions ``df`` put
+    them in and survive lost executors (with adaptive execution the plan no
+    longer knows the partitioning, so a later operator may shuffle again).
     """
     checkpoint_root(df.sparkSession)
     if df.storageLevel != StorageLevel.NONE:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.common import broadcast_if_small, with_scalars
 from orderlake.operators.constraints import conform, rule_failures
-from orderlake.operators.ordering import first_claims, global_row_number, ordered_neighbours
+from orderlake.operators.ordering import first_claims, global_row_number, value_versions
 from orderlake.schemas import (CUSTOMER_ID_PATTERN, CUSTOMERS, EMAIL_PATTERN, PHONE_PATTERN,
                                SHOP_STATUSES, TableSpec)
 
@@ -265,11 +265,8 @@ def product_price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
                               F.col("_c.new_price").alias("price"), F.lit(1).alias("_kind"))
               .unionByName(catalog.select("product_id", F.col("created_at").alias("valid_from"),
                                           "price", F.lit(0).alias("_kind"))))
-    order = ["valid_from", "_kind"]
-    with_prev = ordered_neighbours(events, ["product_id"], order, previous={"_prev": "price"})
-    versions = with_prev.where(F.col("_prev").isNull() | (F.col("price") != F.col("_prev")))
-    history = ordered_neighbours(versions.drop("_prev"), ["product_id"], order,
-                                 following={"valid_to": "valid_from"})
+    history = value_versions(events, ["product_id"], ["valid_from", "_kind"], "price",
+                             "valid_from")
     return history.select(
         "product_id", F.col("price").cast("decimal(15,2)").alias("price"), "valid_from",
         "valid_to", F.col("valid_to").isNull().alias("is_current"))
@@ -288,11 +285,8 @@ def order_status_history(orders: DataFrame, events: DataFrame) -> DataFrame:
     """
     valid = (classify_status_events(orders, events).where(F.col("_problem").isNull())
              .select("order_id", "update_id", "status", "updated_at").distinct())
-    order = ["updated_at", "update_id"]
-    with_prev = ordered_neighbours(valid, ["order_id"], order, previous={"_prev": "status"})
-    opened = with_prev.where(F.col("_prev").isNull() | (F.col("status") != F.col("_prev")))
-    history = ordered_neighbours(opened.drop("_prev"), ["order_id"], order,
-                                 following={"valid_to": "updated_at"})
+    history = value_versions(valid, ["order_id"], ["updated_at", "update_id"], "status",
+                             "updated_at")
     return history.select("order_id", "status", F.col("updated_at").alias("valid_from"),
                           "valid_to", F.col("valid_to").isNull().alias("is_current"),
                           F.col("update_id").alias("opened_by"))

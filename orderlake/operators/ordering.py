@@ -149,6 +149,53 @@ def ordered_neighbours(df: DataFrame, group_by: Sequence[str], order_by: Sequenc
     return out.drop(*helpers)
 
 
+def value_versions(df: DataFrame, group_by: Sequence[str], order_by: Sequence, value: str,
+                   start: str, end: str = "valid_to",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Rows that open a new version of ``value`` within their group, in
+    ``order_by`` order, each with ``end``: the ``start`` of the group's next
+    version (null for the last).  A row opens a version when it is its
+    group's first row or its ``value`` differs from the previous row's (nulls
+    compare equal).  Consecutive rows of equal value are folded into one.
+
+    One pass: rows are range-partitioned on group and order (a hot group is
+    split by sampled bounds) and frozen once; the previous-value and the
+    next-version windows both run within (partition, group).  The first and
+    last row of every (group, partition) pair, one small row each, carry
+    values across partition edges; adaptive execution broadcasts them when
+    they turn out small.  ``order_by`` must identify rows within a group.
+    """
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    groups, order_cols = list(group_by), _as_cols(order_by)
+    ranged = frozen(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
+                    .withColumn("_pid", F.spark_partition_id()))
+    within = Window.partitionBy("_pid", *groups).orderBy(*order_cols)
+    across = Window.partitionBy(*groups).orderBy("_pid")
+    order_struct = F.struct(*order_cols).alias("o")
+
+    last = ranged.groupBy(*groups, "_pid").agg(
+        F.max(F.struct(order_struct, F.col(value).alias("v"))).alias("_last"))
+    before = last.select(*groups, "_pid", F.lag(F.col("_last.v")).over(across).alias("_ev"),
+                         F.lag(F.lit(True)).over(across).alias("_has_ev"))
+    stepped = ranged.withColumns({"_head": F.lag(F.lit(1)).over(within).isNull(),
+                                  "_lv": F.lag(value).over(within)}).join(
+        before, [*groups, "_pid"], "left")
+    prev = F.when(F.col("_head"), F.col("_ev")).otherwise(F.col("_lv"))
+    has_prev = F.when(F.col("_head"), F.coalesce(F.col("_has_ev"), F.lit(False))).otherwise(
+        F.lit(True))
+    opened = stepped.where(~has_prev | ~F.col(value).eqNullSafe(prev)).drop(
+        "_head", "_lv", "_ev", "_has_ev")
+
+    first = opened.groupBy(*groups, "_pid").agg(
+        F.min(F.struct(order_struct, F.col(start).alias("s"))).alias("_first"))
+    after = first.select(*groups, "_pid", F.lead(F.col("_first.s")).over(across).alias("_es"))
+    out = opened.withColumns({"_tail": F.lead(F.lit(1)).over(within).isNull(),
+                              "_ls": F.lead(start).over(within)}).join(
+        after, [*groups, "_pid"], "left")
+    return out.withColumn(end, F.when(F.col("_tail"), F.col("_es")).otherwise(F.col("_ls"))).drop(
+        "_pid", "_tail", "_ls", "_es")
+
+
 def flag_first(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str],
                name: str = "is_first") -> DataFrame:
     """Add boolean ``name``: true on the first row of each group in ascending

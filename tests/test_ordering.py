@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.ordering import (exact_quantiles, first_claims, flag_first,
                                           global_row_number, ordered_neighbours,
-                                          rank_with_running_total)
+                                          rank_with_running_total, value_versions)
 
 
 def test_global_row_number_per_group(spark):
@@ -114,3 +114,21 @@ def test_flag_first_marks_one_row_per_group(spark):
         if mine:
             best = min(mine, key=lambda r: (r[1], r[2]))
             assert [r[2] for r in mine if got[r[2]]] == [best[2]]
+
+
+def test_value_versions_equal_a_sequential_scan(spark):
+    rng = random.Random(17)
+    # A hot group spread over several partitions, runs of equal values, null
+    # values (equal to each other) and a one-row group.
+    rows = [("hot", i, rng.choice([None, "a", "a", "b"])) for i in range(700)]
+    rows += [("b", i * 3, rng.choice(["x", "y"])) for i in range(30)] + [("solo", 1, "z")]
+    df = spark.createDataFrame(rows, "g string, k long, v string").repartition(5)
+    out = value_versions(df, ["g"], ["k"], "v", "k", "until", num_partitions=7)
+    got = sorted((r.g, r.k, r.v, r.until) for r in out.collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        opened = [r for i, r in enumerate(mine) if i == 0 or r[2] != mine[i - 1][2]]
+        for j, (_, k, v) in enumerate(opened):
+            want.append((g, k, v, opened[j + 1][1] if j + 1 < len(opened) else None))
+    assert got == sorted(want)
