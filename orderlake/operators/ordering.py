@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.config import frozen, shuffle_partitions
-from orderlake.operators.common import broadcast_if_small
 
 
 def _as_cols(cols: Sequence) -> list:
@@ -51,9 +50,10 @@ def ordered_prefix(df: DataFrame, order_by: Sequence, measures: dict,
         *[F.coalesce(F.sum(f"_t{c}").over(before_parts), F.lit(0)).alias(f"_o{c}")
           for c in tmp])
     # Without groups the offsets hold one row per partition: a proven bound.
-    # With groups they hold one row per (group, partition) and are counted
-    # first; a broadcast spares the shuffle of the ranged rows.
-    offsets = F.broadcast(offsets) if not group_cols else broadcast_if_small(offsets)
+    # With groups they hold one row per (group, partition); adaptive execution
+    # broadcasts them when they turn out small.
+    if not group_cols:
+        offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, [*group_cols, "_pid"], "left")
 
     within = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(
@@ -136,8 +136,9 @@ def ordered_neighbours(df: DataFrame, group_by: Sequence[str], order_by: Sequenc
         "_is_tail": F.lead(F.lit(1)).over(within).isNull(),
         **{f"_lp{i}": F.lag(c).over(within) for i, c in enumerate(previous.values())},
         **{f"_lf{i}": F.lead(c).over(within) for i, c in enumerate(following.values())}})
-    # Edges hold one row per (group, partition); broadcast only below a row bound.
-    joined = local.join(broadcast_if_small(edges), [*groups, "_pid"], "left")
+    # Edges hold one row per (group, partition); adaptive execution broadcasts
+    # them when they turn out small.
+    joined = local.join(edges, [*groups, "_pid"], "left")
     out = joined.withColumns({
         **{name: F.when(F.col("_is_head"), F.col(f"_ep{i}")).otherwise(F.col(f"_lp{i}"))
            for i, name in enumerate(previous)},
@@ -230,9 +231,9 @@ def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
     add the sum of ``value`` over all rows whose value is at least the row's.
 
     Rows are first reduced to distinct values, which are then ordered; the
-    result joins back on the value, so tied rows get identical figures.  The
-    per-value figures are broadcast below a row bound, so a value shared by
-    many rows never gathers them in one task.
+    result joins back on the value, so tied rows get identical figures.
+    Adaptive execution broadcasts the per-value figures when they are small
+    and otherwise splits a value shared by many rows over several tasks.
     """
     distinct = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"),
                                      F.sum(value).alias("_s"))
@@ -242,7 +243,7 @@ def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
         value,
         (F.col("_n_before") + 1).cast("int").alias(rank_col),
         (F.col("_s_before") + F.col("_s")).alias(running_col))
-    return df.join(broadcast_if_small(ranks), value, "inner")
+    return df.join(ranks, value, "inner")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
