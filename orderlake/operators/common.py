@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.config import frozen
+from orderlake.config import checkpoint_root
 
 # Row bound under which a side table is broadcast explicitly.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -62,9 +62,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     # Hashing every column is deterministic without the sort that a
-    # round-robin repartition performs for safe task retries.
+    # round-robin repartition performs for safe task retries.  The rows come
+    # straight from that shuffle, so the checkpoint's writing job re-reads
+    # its files instead of recomputing anything, and no cache is needed.
+    checkpoint_root(spark)
     spread = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return frozen(spread)
+    return spread.checkpoint(eager=True)
 
 
 def completed(orders: DataFrame) -> DataFrame:
