@@ -150,9 +150,23 @@ def ordered_neighbours(df: DataFrame, group_by: Sequence[str], order_by: Sequenc
     return out.drop(*helpers)
 
 
+# Rows one task may sort for a single group; larger groups are split over range partitions.
+MAX_GROUP_ROWS = 1_000_000
+
+
+def _value_versions_by_group(df: DataFrame, groups: list, order_cols: list, value: str,
+                             start: str, end: str) -> DataFrame:
+    """value_versions with one window per group (every group fits one task)."""
+    w = Window.partitionBy(*groups).orderBy(*order_cols)
+    stepped = df.withColumns({"_prev": F.lag(value).over(w),
+                              "_has_prev": F.lag(F.lit(True)).over(w).isNotNull()})
+    opened = stepped.where(~F.col("_has_prev") | ~F.col(value).eqNullSafe(F.col("_prev")))
+    return opened.drop("_prev", "_has_prev").withColumn(end, F.lead(start).over(w))
+
+
 def value_versions(df: DataFrame, group_by: Sequence[str], order_by: Sequence, value: str,
-                   start: str, end: str = "valid_to",
-                   num_partitions: int | None = None) -> DataFrame:
+                   start: str, end: str = "valid_to", num_partitions: int | None = None,
+                   max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Rows that open a new version of ``value`` within their group, in
     ``order_by`` order, each with ``end``: the ``start`` of the group's next
     version (null for the last).  A row opens a version when it is its
@@ -165,9 +179,16 @@ def value_versions(df: DataFrame, group_by: Sequence[str], order_by: Sequence, v
     last row of every (group, partition) pair, one small row each, carry
     values across partition edges; adaptive execution broadcasts them when
     they turn out small.  ``order_by`` must identify rows within a group.
+
+    The largest group is measured first (a partial count per group); when no
+    group exceeds ``max_group_rows`` a plain window per group is used, which
+    needs one shuffle and no checkpoint.
     """
-    n = num_partitions or shuffle_partitions(df.sparkSession)
     groups, order_cols = list(group_by), _as_cols(order_by)
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        return _value_versions_by_group(df, groups, order_cols, value, start, end)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
     ranged = frozen(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
                     .withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid", *groups).orderBy(*order_cols)

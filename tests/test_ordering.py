@@ -123,8 +123,11 @@ def test_value_versions_equal_a_sequential_scan(spark):
     rows = [("hot", i, rng.choice([None, "a", "a", "b"])) for i in range(700)]
     rows += [("b", i * 3, rng.choice(["x", "y"])) for i in range(30)] + [("solo", 1, "z")]
     df = spark.createDataFrame(rows, "g string, k long, v string").repartition(5)
-    out = value_versions(df, ["g"], ["k"], "v", "k", "until", num_partitions=7)
-    got = sorted((r.g, r.k, r.v, r.until) for r in out.collect())
+    split = value_versions(df, ["g"], ["k"], "v", "k", "until", num_partitions=7,
+                           max_group_rows=0)
+    whole = value_versions(df, ["g"], ["k"], "v", "k", "until")
+    got = sorted((r.g, r.k, r.v, r.until) for r in split.collect())
+    assert sorted((r.g, r.k, r.v, r.until) for r in whole.collect()) == got
     want = []
     for g in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
