@@ -90,7 +90,7 @@ def _best(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame({"query_id": own[at], "vec_id": ids[to], "score": score})
 
 
-def nearest(rows: DataFrame, is_query, k: int = 5, centroids: int = 16, share: float = 0.55,
+def nearest(rows: DataFrame, is_query, k: int = 5, centroids: int = 16, share: float = 0.75,
             sample_rows: int = 10_000) -> DataFrame:
     """The ``k`` nearest of ``rows`` (vec_id, embedding) to each row that ``is_query`` selects.
 
