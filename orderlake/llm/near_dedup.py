@@ -35,7 +35,7 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _FACTORS = np.random.default_rng(64).integers(0, 1 << 31, (2, SYMBOLS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 
 #: Members of a large bucket are compared in blocks of about so many.
-BLOCK = 256
+BLOCK = 2048
 
 SIGNATURE_SCHEMA = "doc_id long, text_key long, n_shingles long, set_key binary, signature binary"
 
@@ -151,18 +151,20 @@ def _near_unlinked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     block, place = group["block"].to_numpy(), int(group["key"].iloc[0]) >> 48
     left = np.flatnonzero(block == group["low"].iloc[0])
     right = np.flatnonzero(block == group["high"].iloc[0])
-    same = symbols[left][:, None, :] == symbols[right][None, :, :]
-    near = (same.sum(axis=2) >= SYMBOLS - MAX_DISTANCE) & (label[left][:, None] != label[right][None, :])
-    if group["low"].iloc[0] == group["high"].iloc[0]:
-        near = np.triu(near)
-    a, b = np.nonzero(near)
-    if len(a):
-        chunks = same[a, b].reshape(len(a), -1, CHUNK)
-        shared = chunks.sum(axis=2) >= CHUNK - 1
-        chunk = shared.argmax(axis=1)
-        first = chunk * CHUNK + chunks[np.arange(len(a)), chunk].argmin(axis=1)
-        a, b = a[first == place], b[first == place]
-    return left[a], right[b]
+    within = group["low"].iloc[0] == group["high"].iloc[0]
+    found = [(left[:0], right[:0])]
+    step = 1 + 60_000 // (len(right) + 1)  # bounds the comparison to a few megabytes
+    for at in range(0, len(left), step):
+        rows = left[at:at + step]
+        same = symbols[rows][:, None, :] == symbols[right][None, :, :]
+        near = (same.sum(axis=2) >= SYMBOLS - MAX_DISTANCE) & (label[rows][:, None] != label[right][None, :])
+        a, b = np.nonzero(near & (rows[:, None] < right[None, :]) if within else near)
+        if len(a):
+            chunks = same[a, b].reshape(len(a), -1, CHUNK)
+            chunk = (chunks.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
+            first = chunk * CHUNK + chunks[np.arange(len(a)), chunk].argmin(axis=1)
+            found.append((rows[a[first == place]], right[b[first == place]]))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
 def _remaining_links(docs: DataFrame, classes: DataFrame, entries: DataFrame, buckets: DataFrame,
