@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.common import broadcast_if_small, with_scalars
+from orderlake.operators.common import with_scalars
 from orderlake.operators.constraints import conform, rule_failures
 from orderlake.operators.ordering import first_claims, global_row_number, value_versions
 from orderlake.schemas import (CUSTOMER_ID_PATTERN, CUSTOMERS, EMAIL_PATTERN, PHONE_PATTERN,
@@ -171,8 +171,7 @@ def update_order_status(orders: DataFrame, ids, status: str) -> DataFrame:
     id_frame = _id_set(ids, "order_id")
     if id_frame is None:
         return update_where(orders, F.col("order_id").isin(list(ids)), {"status": F.lit(status)})
-    marked = orders.join(broadcast_if_small(id_frame.withColumn("_hit", F.lit(True))),
-                         "order_id", "left")
+    marked = orders.join(id_frame.withColumn("_hit", F.lit(True)), "order_id", "left")
     return update_where(marked, F.col("_hit"), {"status": F.lit(status)}).select(*orders.columns)
 
 
@@ -256,8 +255,7 @@ def product_price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     """
     catalog = products.select("product_id", F.col("price"), F.col("created_at"))
     usable = (changes.where(F.col("new_price").isNotNull()).distinct()
-              .join(broadcast_if_small(catalog.select("product_id", "created_at")), "product_id",
-                    "inner")
+              .join(catalog.select("product_id", "created_at"), "product_id")
               .where(F.col("changed_at") >= F.col("created_at")))
     per_time = usable.groupBy("product_id", "changed_at").agg(
         F.max(F.struct("change_id", "new_price")).alias("_c"))
@@ -281,7 +279,7 @@ def order_status_history(orders: DataFrame, events: DataFrame) -> DataFrame:
     its status differs from the previous event's.  A version lasts until the
     next one opens (valid_to null and is_current true for the last), and
     ``opened_by`` is the update that opened it.  An order with many events is
-    spread over range partitions, not held by one task.
+    split by week, not held by one task.
     """
     valid = (classify_status_events(orders, events).where(F.col("_problem").isNull())
              .select("order_id", "update_id", "status", "updated_at").distinct())

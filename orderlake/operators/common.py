@@ -1,4 +1,4 @@
-"""Small shared building blocks: size-checked broadcast and scalar attachment."""
+"""Small shared building blocks."""
 
 from __future__ import annotations
 
@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.config import checkpoint_root
-
-# Row bound under which a side table is broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    Above the bound the plain DataFrame is returned and the join shuffles (or
-    adaptive execution converts it from runtime statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df`` as literals.
 
@@ -48,28 +32,6 @@ def _literal(value, dtype):
     return F.lit(value).cast(dtype)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its scan yields fewer
-    partitions than cores (a small input stored in few files or row groups).
-
-    The spread rows are checkpointed: otherwise the optimizer pushes filters
-    back below the exchange and the costly row work would still run in the few
-    scan tasks.  Large inputs already arrive in many splits and are returned
-    untouched, so they pay neither the shuffle nor the checkpoint.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hashing every column is deterministic without the sort that a
-    # round-robin repartition performs for safe task retries.  The rows come
-    # straight from that shuffle, so the checkpoint's writing job re-reads
-    # its files instead of recomputing anything, and no cache is needed.
-    checkpoint_root(spark)
-    spread = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return spread.checkpoint(eager=True)
-
-
 def completed(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly 'completed'."""
     return orders.where(F.col("status") == "completed")

@@ -98,124 +98,49 @@ def number_by_position(df: DataFrame, position: str, group_by: Sequence[str] = (
             .drop("_bucket", "_offset"))
 
 
-def ordered_neighbours(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
-                       previous: dict | None = None, following: dict | None = None,
-                       num_partitions: int | None = None) -> DataFrame:
-    """Add, per group in ``order_by`` order, the value of a column on the
-    previous row (``previous``: new name -> column) and on the next row
-    (``following``), like ``lag`` and ``lead`` but without a per-group window.
-
-    Rows are range-partitioned on group and order (sampled bounds split a hot
-    group over many partitions) and frozen by a checkpoint.  ``lag``/``lead``
-    run within each partition; the first and last row of every (group,
-    partition) pair, one small row each, supply the values across partition
-    edges.  ``order_by`` must identify rows within a group.
-    """
-    previous, following = dict(previous or {}), dict(following or {})
-    n = num_partitions or shuffle_partitions(df.sparkSession)
-    groups, order_cols = list(group_by), _as_cols(order_by)
-    ranged = frozen(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
-                    .withColumn("_pid", F.spark_partition_id()))
-    within = Window.partitionBy("_pid", *groups).orderBy(*order_cols)
-    order_struct = F.struct(*order_cols)
-    values = {**{f"_p{i}": F.col(c) for i, c in enumerate(previous.values())},
-              **{f"_f{i}": F.col(c) for i, c in enumerate(following.values())}}
-    edges = ranged.groupBy(*groups, "_pid").agg(
-        F.max(F.struct(order_struct.alias("o"), *[v.alias(k) for k, v in values.items()
-                                                   if k.startswith("_p")])).alias("_last"),
-        F.min(F.struct(order_struct.alias("o"), *[v.alias(k) for k, v in values.items()
-                                                   if k.startswith("_f")])).alias("_first"))
-    across = Window.partitionBy(*groups).orderBy("_pid")
-    edges = edges.select(
-        *groups, "_pid",
-        *[F.lag(F.col(f"_last._p{i}")).over(across).alias(f"_ep{i}") for i in range(len(previous))],
-        *[F.lead(F.col(f"_first._f{i}")).over(across).alias(f"_ef{i}")
-          for i in range(len(following))])
-    local = ranged.withColumns({
-        "_is_head": F.lag(F.lit(1)).over(within).isNull(),
-        "_is_tail": F.lead(F.lit(1)).over(within).isNull(),
-        **{f"_lp{i}": F.lag(c).over(within) for i, c in enumerate(previous.values())},
-        **{f"_lf{i}": F.lead(c).over(within) for i, c in enumerate(following.values())}})
-    # Edges hold one row per (group, partition); adaptive execution broadcasts
-    # them when they turn out small.
-    joined = local.join(edges, [*groups, "_pid"], "left")
-    out = joined.withColumns({
-        **{name: F.when(F.col("_is_head"), F.col(f"_ep{i}")).otherwise(F.col(f"_lp{i}"))
-           for i, name in enumerate(previous)},
-        **{name: F.when(F.col("_is_tail"), F.col(f"_ef{i}")).otherwise(F.col(f"_lf{i}"))
-           for i, name in enumerate(following)}})
-    helpers = ["_pid", "_is_head", "_is_tail",
-               *[f"_{k}{i}" for k in ("lp", "ep") for i in range(len(previous))],
-               *[f"_{k}{i}" for k in ("lf", "ef") for i in range(len(following))]]
-    return out.drop(*helpers)
-
-
-# Rows one task may sort for a single group; larger groups are split over range partitions.
-MAX_GROUP_ROWS = 1_000_000
-
-
-def _value_versions_by_group(df: DataFrame, groups: list, order_cols: list, value: str,
-                             start: str, end: str) -> DataFrame:
-    """value_versions with one window per group (every group fits one task)."""
-    w = Window.partitionBy(*groups).orderBy(*order_cols)
-    stepped = df.withColumns({"_prev": F.lag(value).over(w),
-                              "_has_prev": F.lag(F.lit(True)).over(w).isNotNull()})
-    opened = stepped.where(~F.col("_has_prev") | ~F.col(value).eqNullSafe(F.col("_prev")))
-    return opened.drop("_prev", "_has_prev").withColumn(end, F.lead(start).over(w))
-
-
 def value_versions(df: DataFrame, group_by: Sequence[str], order_by: Sequence, value: str,
-                   start: str, end: str = "valid_to", num_partitions: int | None = None,
-                   max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                   start: str, end: str = "valid_to", span: Column | None = None) -> DataFrame:
     """Rows that open a new version of ``value`` within their group, in
     ``order_by`` order, each with ``end``: the ``start`` of the group's next
     version (null for the last).  A row opens a version when it is its
     group's first row or its ``value`` differs from the previous row's (nulls
     compare equal).  Consecutive rows of equal value are folded into one.
 
-    One pass: rows are range-partitioned on group and order (a hot group is
-    split by sampled bounds) and frozen once; the previous-value and the
-    next-version windows both run within (partition, group).  The first and
-    last row of every (group, partition) pair, one small row each, carry
-    values across partition edges; adaptive execution broadcasts them when
-    they turn out small.  ``order_by`` must identify rows within a group.
-
-    The largest group is measured first (a partial count per group); when no
-    group exceeds ``max_group_rows`` a plain window per group is used, which
-    needs one shuffle and no checkpoint.
+    Every group is split by ``span``, a value that never falls as the order
+    goes on (by default the week of ``start``), so no task sorts a whole hot
+    group.  The previous-value and the next-version windows run within a span,
+    and the last row and the first version of each span, one small row each,
+    carry values across.  ``order_by`` must identify rows within a group.
     """
     groups, order_cols = list(group_by), _as_cols(order_by)
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        return _value_versions_by_group(df, groups, order_cols, value, start, end)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
-    ranged = frozen(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
-                    .withColumn("_pid", F.spark_partition_id()))
-    within = Window.partitionBy("_pid", *groups).orderBy(*order_cols)
-    across = Window.partitionBy(*groups).orderBy("_pid")
+    keys = [*groups, "_span"]
+    rows = df.withColumn("_span", F.date_trunc("week", start) if span is None else span)
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    across = Window.partitionBy(*groups).orderBy("_span")
     order_struct = F.struct(*order_cols).alias("o")
 
-    last = ranged.groupBy(*groups, "_pid").agg(
-        F.max(F.struct(order_struct, F.col(value).alias("v"))).alias("_last"))
-    before = last.select(*groups, "_pid", F.lag(F.col("_last.v")).over(across).alias("_ev"),
-                         F.lag(F.lit(True)).over(across).alias("_has_ev"))
-    stepped = ranged.withColumns({"_head": F.lag(F.lit(1)).over(within).isNull(),
-                                  "_lv": F.lag(value).over(within)}).join(
-        before, [*groups, "_pid"], "left")
-    prev = F.when(F.col("_head"), F.col("_ev")).otherwise(F.col("_lv"))
-    has_prev = F.when(F.col("_head"), F.coalesce(F.col("_has_ev"), F.lit(False))).otherwise(
-        F.lit(True))
-    opened = stepped.where(~has_prev | ~F.col(value).eqNullSafe(prev)).drop(
-        "_head", "_lv", "_ev", "_has_ev")
-
-    first = opened.groupBy(*groups, "_pid").agg(
-        F.min(F.struct(order_struct, F.col(start).alias("s"))).alias("_first"))
-    after = first.select(*groups, "_pid", F.lead(F.col("_first.s")).over(across).alias("_es"))
-    out = opened.withColumns({"_tail": F.lead(F.lit(1)).over(within).isNull(),
-                              "_ls": F.lead(start).over(within)}).join(
-        after, [*groups, "_pid"], "left")
-    return out.withColumn(end, F.when(F.col("_tail"), F.col("_es")).otherwise(F.col("_ls"))).drop(
-        "_pid", "_tail", "_ls", "_es")
+    last = rows.groupBy(*keys).agg(F.max(F.struct(order_struct, F.col(value).alias("v"))).alias("_last"))
+    before = last.select(*keys, F.struct(F.lag(F.col("_last.v")).over(across).alias("v"),
+                                         F.lag(F.lit(True)).over(across).alias("any")).alias("_before"))
+    inside = F.struct(F.lag(value).over(within).alias("v"), F.lag(F.lit(True)).over(within).alias("any"))
+    stepped = _join_spans(rows.withColumn("_inside", inside), before, keys)
+    previous = F.when(F.col("_inside.any"), F.col("_inside")).otherwise(F.col("_before"))
+    opened = stepped.withColumn("_previous", previous).where(
+        F.col("_previous.any").isNull() | ~F.col(value).eqNullSafe(F.col("_previous.v"))).drop(
+        "_inside", "_before", "_previous")
+
+    first = opened.groupBy(*keys).agg(F.min(F.struct(order_struct, F.col(start).alias("s"))).alias("_first"))
+    after = first.select(*keys, F.lead(F.col("_first.s")).over(across).alias("_after"))
+    closed = _join_spans(opened.withColumn("_next", F.lead(start).over(within)), after, keys)
+    return closed.withColumn(end, F.coalesce("_next", "_after")).drop("_span", "_next", "_after")
+
+
+def _join_spans(rows: DataFrame, spans: DataFrame, keys: list) -> DataFrame:
+    """Join one row per span to its rows; null keys match."""
+    renamed = spans.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                           *[c for c in spans.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return rows.join(renamed, same, "left").drop(*[f"_k{i}" for i in range(len(keys))])
 
 
 def flag_first(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str],

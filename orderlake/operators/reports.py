@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.common import broadcast_if_small, completed, with_scalars
+from orderlake.operators.common import completed, with_scalars
 from orderlake.operators.ordering import rank_with_running_total
 
 
@@ -165,7 +165,7 @@ def product_performance(items: DataFrame, products: DataFrame, orders: DataFrame
         (F.sum("discount_pct") / F.count(F.lit(1))).cast("double").alias("avg_discount"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum(gross_line).alias("_gross"))
-    catalog = broadcast_if_small(products.select("product_id", "product_name", "category"))
+    catalog = products.select("product_id", "product_name", "category")
     joined = per_product.join(catalog, "product_id", "inner")
     w = Window.partitionBy("category").orderBy(F.col("_gross").desc())
     return joined.select("category", "product_name", "product_id", "total_sold",
@@ -184,11 +184,21 @@ def unordered_products(products: DataFrame, items: DataFrame) -> DataFrame:
             .select("product_id", "product_name", "category", "price"))
 
 
-def monthly_revenue_view(spark, orders: DataFrame, name: str = "v_monthly_revenue") -> DataFrame:
-    """Register the monthly revenue report as a temporary view and return it.
+def monthly_revenue_view(spark, orders_path: str, name: str = "v_monthly_revenue") -> DataFrame:
+    """Register the monthly revenue report over a Parquet table as a temporary view.
 
-    The view holds a plan, not data, so every query of it reads the orders as
-    they are at that time.
+    The view is SQL text over the table's folder, so every query of it lists the
+    folder anew and sees orders added since.
     """
-    monthly_revenue_change(orders).createOrReplaceTempView(name)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH monthly AS (
+          SELECT CAST(trunc(order_date, 'month') AS DATE) AS month, count(*) AS order_count,
+                 count(DISTINCT customer_id) AS unique_customers,
+                 CAST(sum(total_amount) AS DECIMAL(25,2)) AS revenue
+          FROM parquet.`{orders_path.replace("`", "``")}` WHERE status = 'completed' GROUP BY 1)
+        SELECT month, order_count, unique_customers, revenue,
+               CAST(round(revenue / order_count, 2) AS DECIMAL(15,2)) AS avg_order_value,
+               CAST(revenue - lag(revenue) OVER (ORDER BY month) AS DECIMAL(25,2)) AS mom_change
+        FROM monthly""")
     return spark.table(name)

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.config import table_path
 from orderlake.operators import lookup, profile, reports
 from orderlake.sources.tables import read_table
 
@@ -74,7 +75,7 @@ FROM m
 
 def monthly_revenue_view(spark: SparkSession, folder: str) -> DataFrame:
     """Register v_monthly_revenue over the orders and query it."""
-    return reports.monthly_revenue_view(spark, _orders(spark, folder))
+    return reports.monthly_revenue_view(spark, table_path(folder, "shop_orders"))
 
 
 MONTHLY_REVENUE_VIEW_SQL = MONTHLY_REVENUE_CHANGE_SQL

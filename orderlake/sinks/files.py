@@ -86,6 +86,22 @@ def write_format(df: DataFrame, output_dir: str, name: str, fmt: str = "parquet"
     return WRITERS[fmt](df, _target(output_dir, name))
 
 
+def _json_arrays_by_value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frame records sorted by their first column as one JSON array per value."""
+    current, line = None, 0
+    for batch in batches:
+        rows = []
+        for key, record in zip(batch.iloc[:, 0], batch["j"]):
+            key = None if pd.isna(key) else key
+            if line and key != current:
+                rows.append((current, line, "]"))
+            rows.append((key, line + 1, ("," if line and key == current else "[") + record))
+            current, line = key, line + 2
+        yield pd.DataFrame(rows, columns=[batch.columns[0], "_line", "value"])
+    if line:
+        yield pd.DataFrame([(current, line + 1, "]")], columns=[batch.columns[0], "_line", "value"])
+
+
 def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) -> str:
     """One sub-folder per value of ``partition_by`` (Hive style, values escaped,
     null in its own folder); the column leaves the payload."""
@@ -103,30 +119,14 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) ->
     elif fmt == "jsonl":
         writer.options(**TEXT_OPTIONS).json(path)
     elif fmt == "json":
-        # JSON arrays are framed per partition of the value groups.
-        records = df.repartition(partition_by).select(
-            partition_by, F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns
-                                               if c != partition_by]),
-                                    TEXT_OPTIONS).alias("j"))
-        schema = f"`{partition_by}` string, value string"
-
-        def frame(batches):
-            open_keys = {}
-            for batch in batches:
-                rows = {partition_by: [], "value": []}
-                for key, j in zip(batch[partition_by], batch["j"]):
-                    k = None if key is None or (isinstance(key, float) and pd.isna(key)) else key
-                    prefix = "," if k in open_keys else "["
-                    open_keys[k] = True
-                    rows[partition_by].append(k)
-                    rows["value"].append(prefix + j)
-                if rows["value"]:
-                    yield pd.DataFrame(rows)
-            if open_keys:
-                yield pd.DataFrame({partition_by: list(open_keys), "value": ["]"] * len(open_keys)})
-
-        (records.withColumn(partition_by, F.col(partition_by).cast("string"))
-         .mapInPandas(frame, schema)
+        # Every task writes an array per value.  Its lines are numbered and sorted last, so they
+        # reach the file in order even when a sort spills.
+        records = df.select(
+            F.col(f"`{partition_by}`").cast("string").alias(partition_by),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns if c != partition_by]),
+                      TEXT_OPTIONS).alias("j")).sortWithinPartitions(partition_by)
+        (records.mapInPandas(_json_arrays_by_value, f"`{partition_by}` string, _line long, value string")
+         .sortWithinPartitions(partition_by, "_line").drop("_line")
          .write.mode("overwrite").partitionBy(partition_by).text(path))
     else:
         raise ValueError(f"unsupported format: {fmt}")

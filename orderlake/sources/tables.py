@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import table_path
-from orderlake.operators.common import spread_small_input
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,15 +12,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_text_heavy_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose rows carry costly text work (parsing, regular expressions).
-
-    When it is stored in fewer splits than the cluster has cores it is spread
-    over the cores first; large tables arrive in many splits and are untouched.
-    """
-    return spread_small_input(read_table(spark, folder, name))
-
-
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list:
     """Several tables of a folder, in the order named."""
     return [read_table(spark, folder, n) for n in names]

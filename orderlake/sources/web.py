@@ -28,14 +28,26 @@ class _NoRedirect(urllib.request.HTTPRedirectHandler):
         return None
 
 
+def read_within(response, deadline: float, clock: Callable = time.monotonic) -> bytes | None:
+    """The whole body, or None when it isn't complete by ``deadline``, however slowly it comes."""
+    parts = []
+    read = response.read1 if hasattr(response, "read1") else response.read  # read1 doesn't wait for a full block
+    while part := read(65536):
+        parts.append(part)
+        if clock() > deadline:
+            return None
+    return b"".join(parts)
+
+
 def urllib_transport(url: str, connect_timeout: float, total_timeout: float):
     """Fetch with urllib; redirects are not followed; file:// URLs read local files."""
-    opener = urllib.request.build_opener(_NoRedirect)
+    opener, started = urllib.request.build_opener(_NoRedirect), time.monotonic()
     try:
         with opener.open(url, timeout=min(connect_timeout, total_timeout)) as resp:
-            body = resp.read().decode("utf-8", errors="replace")
-            code = getattr(resp, "status", None) or 200
-            return int(code), body, None
+            code = int(getattr(resp, "status", None) or 200)
+            body = read_within(resp, started + total_timeout)
+            return (code, body.decode("utf-8", errors="replace"), None) if body is not None else (
+                None, None, f"no complete answer within {total_timeout:g} s")
     except urllib.error.HTTPError as exc:
         return int(exc.code), None, f"HTTP {exc.code}"
     except (urllib.error.URLError, OSError, ValueError) as exc:
@@ -60,10 +72,11 @@ def fetch_with_retries(url: str, transport: Callable, retries: int = 3,
 def _fetch_partition(transport, retries, sleep, connect_timeout, total_timeout):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [fetch_with_retries(u, transport, retries, sleep, connect_timeout,
-                                       total_timeout) for u in batch["url"]]
-            yield pd.DataFrame(rows, columns=["url", "http_code", "attempts", "html", "error"]) \
-                .astype({"http_code": "Int32", "attempts": "Int32"})
+            for at in range(0, len(batch), 50):  # so few bodies are held at a time
+                rows = [fetch_with_retries(u, transport, retries, sleep, connect_timeout,
+                                           total_timeout) for u in batch["url"].iloc[at:at + 50]]
+                yield pd.DataFrame(rows, columns=["url", "http_code", "attempts", "html", "error"]) \
+                    .astype({"http_code": "Int32", "attempts": "Int32"})
     return run
 
 

@@ -22,27 +22,32 @@ def _feed(spark, rows):
 
 
 def test_dirty_feed_steps(spark):
+    # Made-up records, one fault per step: no customer, a negative amount, an impossible
+    # date, and an order delivered again with an unknown status.
     rows = [
-        ("f.csv", 1, "1001", "C004", "Laptop", "15000000", "completed", "2024-01-15"),
-        ("f.csv", 2, "1002", "C001", "Phone", "-500", "pending", "2024-01-16"),
-        ("f.csv", 3, "1003", None, "Mouse", "200000", "PENDING", "not a date"),
-        ("f.csv", 4, "1004", "C005", "Monitor", "5000000", "completed", "2024-01-18"),
-        ("f.csv", 5, "1001", "C004", "Laptop", "15000000", "done", "2024-01-15"),
+        ("june.csv", 1, "A7", " K1", "Kettle", "250000", "completed", "2025-06-02"),
+        ("june.csv", 2, "A8", None, "Fan", "310000", "pending", "2025-06-02"),
+        ("june.csv", 3, "A9", "K2", "Rug", "-1", "pending", "2025-06-03"),
+        ("june.csv", 4, "B1", "K3", "Desk", "9000000", "failed", "2025-06-31"),
+        ("june.csv", 5, "B2", "K4", "Pen", "5000", "COMPLETED ", "2025-06-07"),
+        ("july.csv", 1, "B3", "K4", "Ink", "7000", "pending", "2025-07-01"),
+        ("july.csv", 2, "B4", "K5", "Ink", "7000", "pending", "2025-07-01"),
+        ("june.csv", 6, "A7", "K1", "KETTLE", "20000000", "returned", "2025-06-02"),
     ]
-    now = dt.datetime(2024, 2, 1, 12, 0, 0)
+    now = dt.datetime(2025, 8, 1, 12, 0, 0)
     out = cleaning.clean_orders(_feed(spark, rows), now=now).orderBy("order_id").collect()
-    assert [r.order_id for r in out] == ["1001", "1004"]
+    assert [r.order_id for r in out] == ["a7", "b2", "b3", "b4"]
     first = out[0]
     assert (first.customer_id, first.product, first.status, first.amount_tier,
             first.day_of_week, first.week_num, first.is_weekend) == \
-        ("c004", "laptop", "unknown", "premium", "Monday", 3, False)
-    assert first.amount == Decimal("15000000.00")
-    assert first.date == dt.datetime(2024, 1, 15)
+        ("k1", "kettle", "unknown", "premium", "Monday", 23, False)
+    assert first.amount == Decimal("20000000.00") and out[1].is_weekend
+    assert first.date == dt.datetime(2025, 6, 2)
     assert first._processed_at == now.isoformat() and first._source == "orders_etl_v1"
     audit = cleaning.cleaning_audit(_feed(spark, rows)).orderBy("step_no").collect()
-    assert [r.rows_out for r in audit] == [5, 5, 4, 3, 3, 3, 2, 2, 2]
-    assert {r.drop_rate for r in audit} == {60.0}
-    assert sum(r.dropped for r in audit) == 3
+    assert [r.rows_out for r in audit] == [8, 8, 7, 6, 6, 5, 4, 4, 4]
+    assert {r.drop_rate for r in audit} == {50.0}
+    assert sum(r.dropped for r in audit) == 4
 
 
 def test_empty_feed_audit_has_null_rate(spark):

@@ -50,3 +50,15 @@ def test_fetch_json_parses_and_reports_errors(spark, scratch):
     ok = rows["file://" + p]
     assert ok.error is None and ok.data.id == 7 and ok.data.name == "giá"
     assert rows["file://" + scratch + "/x.json"].error is not None
+
+
+def test_a_slow_body_stops_at_the_time_limit():
+    class Slow:  # sends one byte at a time for ever; each takes a second of the made-up clock
+        now = 0.0
+
+        def read1(self, size):
+            self.now += 1
+            return b"x"
+
+    slow = Slow()
+    assert web.read_within(slow, 30, clock=lambda: slow.now) is None and slow.now == 31

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderlake.operators.ordering import (exact_quantiles, first_claims, flag_first,
-                                          global_row_number, ordered_neighbours,
+                                          global_row_number,
                                           rank_with_running_total, value_versions)
 
 
@@ -84,25 +84,6 @@ def test_number_by_position_across_buckets(spark):
         assert [got[(f, p)] for p in ps] == list(range(1, len(ps) + 1))
 
 
-def test_ordered_neighbours_equal_lag_and_lead_with_a_hot_group(spark):
-    rng = random.Random(5)
-    # Group "hot" holds most rows so it spans several range partitions; a null
-    # group and a one-row group are odd cases.
-    rows = [("hot", i, rng.choice([None, 1, 2, 3])) for i in range(600)]
-    rows += [("a", i * 2, i) for i in range(20)] + [("solo", 7, 70)] + [(None, i, i) for i in range(5)]
-    df = spark.createDataFrame(rows, "g string, k long, v long").repartition(4)
-    out = ordered_neighbours(df, ["g"], ["k"], previous={"prev_v": "v"},
-                             following={"next_k": "k"}, num_partitions=6)
-    got = {(r.g, r.k): (r.prev_v, r.next_k) for r in out.collect()}
-    assert len(got) == len(rows)
-    for g in {r[0] for r in rows}:
-        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
-        for i, (_, k, _) in enumerate(mine):
-            prev_v = mine[i - 1][2] if i > 0 else None
-            next_k = mine[i + 1][1] if i + 1 < len(mine) else None
-            assert got[(g, k)] == (prev_v, next_k)
-
-
 def test_flag_first_marks_one_row_per_group(spark):
     rng = random.Random(9)
     rows = [(rng.choice(["x", "y", None]), rng.randint(0, 5), i) for i in range(300)]
@@ -118,20 +99,17 @@ def test_flag_first_marks_one_row_per_group(spark):
 
 def test_value_versions_equal_a_sequential_scan(spark):
     rng = random.Random(17)
-    # A hot group spread over several partitions, runs of equal values, null
+    # A hot group split into many spans, runs of equal values, null
     # values (equal to each other) and a one-row group.
     rows = [("hot", i, rng.choice([None, "a", "a", "b"])) for i in range(700)]
     rows += [("b", i * 3, rng.choice(["x", "y"])) for i in range(30)] + [("solo", 1, "z")]
     df = spark.createDataFrame(rows, "g string, k long, v string").repartition(5)
-    split = value_versions(df, ["g"], ["k"], "v", "k", "until", num_partitions=7,
-                           max_group_rows=0)
-    whole = value_versions(df, ["g"], ["k"], "v", "k", "until")
-    got = sorted((r.g, r.k, r.v, r.until) for r in split.collect())
-    assert sorted((r.g, r.k, r.v, r.until) for r in whole.collect()) == got
+    out = value_versions(df, ["g"], ["k"], "v", "k", "until", span=F.floor(F.col("k") / 50))
+    got = sorted(((r.g, r.k, r.v, r.until) for r in out.collect()), key=str)
     want = []
     for g in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
         opened = [r for i, r in enumerate(mine) if i == 0 or r[2] != mine[i - 1][2]]
         for j, (_, k, v) in enumerate(opened):
             want.append((g, k, v, opened[j + 1][1] if j + 1 < len(opened) else None))
-    assert got == sorted(want)
+    assert got == sorted(want, key=str)

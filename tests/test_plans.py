@@ -37,3 +37,19 @@ def test_ranks_use_no_pairwise_join(spark, sf001):
     for df in (shop.customer_revenue_rank(spark, sf001), feed.amount_stats(spark, sf001)):
         plan = _plan(df)
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_revenue_view_sees_orders_added_later(spark, scratch):
+    path = f"{scratch}/shop_orders.parquet"
+    rows = "SELECT {0}L AS order_id, 'K1' AS customer_id, DATE'2025-01-05' AS order_date, 'completed' AS status, " \
+           "CAST({0} AS DECIMAL(15,2)) AS total_amount"
+    spark.sql(rows.format(5)).write.parquet(path)
+    shop.monthly_revenue_view(spark, scratch)
+    spark.sql(rows.format(7)).write.mode("append").parquet(path)
+    row = spark.sql("SELECT order_count, revenue FROM v_monthly_revenue").first()
+    assert (row.order_count, row.revenue) == (2, 12)
+
+
+def test_count_matches_reads_only_its_columns(spark, sf0001):
+    plan = _plan(lines.count_matches(spark, sf0001))
+    assert "ReadSchema: struct<file_name:string,line:string>" in plan

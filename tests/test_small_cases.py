@@ -15,38 +15,37 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, "file_name string, line_no long, line string")
 
 
-ORDERS_CSV = [
+# Made-up order lines: two equal amounts above ten million, one cancelled order, a product sold twice.
+ORDER_LINES = [
     "order_id,customer_id,product,amount,status,date",
-    "1001,C001,Laptop,15000000,completed,2024-01-15",
-    "1002,C002,Phone,8000000,completed,2024-01-15",
-    "1003,C001,Laptop,15000000,pending,2024-01-16",
-    "1004,C003,Tablet,12000000,cancelled,2024-01-16",
-    "1005,C002,Laptop,15000000,completed,2024-01-17",
-    "1006,C004,Monitor,5000000,pending,2024-01-17",
-    "1007,C003,Phone,2000000,completed,2024-01-18",
-    "1008,C005,Monitor,8000000,completed,2024-01-18",
+    "21,K9,Green tea,40000,completed,2025-03-01",
+    "22,K2,Rice cooker,28000000,pending,2025-03-01",
+    "23,K9,Green tea,60000,completed,2025-03-02",
+    "24,K4,Bicycle,30000000,cancelled,2025-03-02",
+    "25,K2,Lamp,900000,completed,2025-03-04",
+    "26,K7,Bicycle,28000000,completed,2025-03-05",
 ]
 
 
 def test_feed_line_reports(spark):
-    df = _lines(spark, [("orders.csv", i + 1, line) for i, line in enumerate(ORDERS_CSV)])
+    df = _lines(spark, [("march.csv", i + 1, line) for i, line in enumerate(ORDER_LINES)])
     q = lines.file_quality(df).collect()[0]
     assert (q.total_lines, q.data_lines, q.size_bytes, q.low_row_warning) == \
-        (9, 8, sum(len(x.encode()) + 1 for x in ORDERS_CSV), False)
-    assert q.status_counts == {"completed": 5, "pending": 2, "cancelled": 1}
-    assert q.completed_revenue == 48_000_000
-    assert [r.line_no for r in lines.number_matches(df, "pending").collect()] == [4, 7]
-    assert {r.line_no for r in lines.filter_amount_above(df, 10_000_000).collect()} == {2, 4, 5, 6}
+        (7, 6, sum(len(x.encode()) + 1 for x in ORDER_LINES), False)
+    assert q.status_counts == {"completed": 4, "pending": 1, "cancelled": 1}
+    assert q.completed_revenue == 29_000_000
+    assert [r.line_no for r in lines.number_matches(df, "Green tea").collect()] == [2, 4]
+    assert {r.line_no for r in lines.filter_amount_above(df, 10_000_000).collect()} == {3, 5, 7}
     freq = [(r.product, r.n) for r in lines.product_frequency(df).collect()]
-    assert freq == [("Laptop", 2), ("Phone", 2), ("Monitor", 1)]
+    assert freq == [("Green tea", 2), ("Bicycle", 1), ("Lamp", 1)]
     labels = [r.label for r in lines.top_order_labels(df, 3).orderBy("rank").collect()]
-    assert labels == ["Order 1005: Laptop - 15000000 VND", "Order 1003: Laptop - 15000000 VND",
-                      "Order 1001: Laptop - 15000000 VND"]
+    assert labels == ["Order 24: Bicycle - 30000000 VND", "Order 26: Bicycle - 28000000 VND",
+                      "Order 22: Rice cooker - 28000000 VND"]
     out = lines.exclude_lines(df).orderBy("line_no").collect()
-    assert len(out) == 8 and out[0].line == ORDERS_CSV[0] and out[0].output_file == "orders_clean.csv"
-    assert all("1004" not in r.line for r in out) and [r.line_no for r in out] == list(range(1, 9))
-    head = lines.head_tail(df, 3, last=True).orderBy("line_no").collect()
-    assert [r.line_no for r in head] == [7, 8, 9]
+    assert len(out) == 6 and out[0].line == ORDER_LINES[0] and out[0].output_file == "march_clean.csv"
+    assert ORDER_LINES[4] not in [r.line for r in out] and [r.line_no for r in out] == list(range(1, 7))
+    tail = lines.head_tail(df, 3, last=True).orderBy("line_no").collect()
+    assert [r.line_no for r in tail] == [5, 6, 7]
 
 
 def test_match_and_invert_partition_lines(spark):
@@ -76,28 +75,30 @@ def test_page_text_rules(spark):
 
 def _customers(spark):
     now = dt.datetime(2024, 1, 1)
-    rows = [("C001", "Nguyễn Văn An", "an@example.com", None, "Hà Nội", now, now, True),
-            ("C002", "Trần Thị Bình", "binh@example.com", "0901234567", "hcm", now, now, True),
-            ("C003", "Lê Văn Cường", "cuong@example.com", None, "HÀ NỘI", now, now, False),
-            ("C004", "Phạm 100% Dũng", "dung@example.com", None, None, now, now, True)]
+    # Made-up customers: two spellings of a city, a percent sign in a name, one inactive.
+    rows = [("C101", "Mai Linh", "linh@shop.example", None, "Huế", now, now, True),
+            ("C102", "Đỗ Bảo", "do@shop.example", "0900000102", "hcm", now, now, True),
+            ("C103", "Kim", "kim@shop.example", None, "HUẾ", now, now, False),
+            ("C104", "Giảm 50% Sơn", "son@shop.example", None, None, now, now, True)]
     return spark.createDataFrame(rows, CUSTOMERS.schema)
 
 
 def test_search_and_paging(spark):
     c = _customers(spark)
-    assert {r.customer_id for r in lookup.search_customers(c, city="hà nội").collect()} == {"C001"}
-    assert {r.customer_id for r in lookup.search_customers(c, search="100%").collect()} == {"C004"}
-    assert {r.customer_id for r in lookup.search_customers(c, search="B_NH").collect()} == {"C002"}
+    assert {r.customer_id for r in lookup.search_customers(c, city="huế").collect()} == {"C101"}
+    assert {r.customer_id for r in lookup.search_customers(c, search="50%").collect()} == {"C104"}
+    assert {r.customer_id for r in lookup.search_customers(c, search="B_O").collect()} == {"C102"}
+    assert lookup.search_customers(c, search="a\\b").count() == 0
     page = lookup.customer_search_page(c, page=2, page_size=2).collect()
-    assert [r.customer_id for r in page] == ["C004"] and page[0].pages == 2 and page[0].total == 3
+    assert [r.customer_id for r in page] == ["C104"] and page[0].pages == 2 and page[0].total == 3
     past = lookup.customer_search_page(c, page=9, page_size=2).collect()
     assert len(past) == 1 and past[0].customer_id is None and past[0].total == 3
     with pytest.raises(ValueError):
         lookup.customer_search_page(c, page=0)
     with pytest.raises(ValueError):
         lookup.customer_search_page(c, page_size=101)
-    assert lookup.lookup_customer(c, "C003").count() == 1
-    assert lookup.lookup_customer(c, "c003").count() == 0
+    assert lookup.lookup_customer(c, "C103").count() == 1
+    assert lookup.lookup_customer(c, "c103").count() == 0
 
 
 def test_validation_errors(spark):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import layout
+from orderlake.plans.etl import run_etl
 from orderlake.sinks import files as sinks
 from orderlake.sources import files
 
@@ -148,3 +149,44 @@ def test_clustered_layout_lookups(spark, sf001, scratch):
     assert c.count() == orders.where("customer_id = 'C000000007'").count()
     completed = spark.read.parquet(out["completed"])
     assert completed.count() == orders.where("status = 'completed'").count()
+
+
+def test_csv_values_follow_the_header_of_their_file(spark, scratch):
+    # Made-up files: reordered columns, a missing column, and a very long quoted field.
+    folder = os.path.join(scratch, "feeds")
+    os.makedirs(folder)
+    long = "x" * 100_000
+    texts = {"a.csv": "order_id,customer_id,product,amount,status,date\n1,K1,Pen,5,pending,2025-01-01\n",
+             "b.csv": f'\ufeffcustomer_id,order_id,amount,product,date,status\nK2,2,6,"{long},y",2025-01-02,done\n',
+             "c.csv": "customer_id,order_id\nK3,3\nK4,4,extra\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = {r.order_id: r for r in files.read_order_files(spark, folder).collect()}
+    assert set(rows) == {"1", "2", "3"}
+    assert (rows["2"].customer_id, rows["2"].amount, rows["2"].product) == ("K2", "6", long + ",y")
+    assert rows["3"].customer_id == "K3" and rows["3"].amount is None
+    with pytest.raises(ValueError, match="product.*amount.*status.*date"):
+        run_etl(spark, os.path.join(folder, "c.csv"), os.path.join(scratch, "out"))
+
+
+def test_json_takes_the_first_real_list(spark, scratch):
+    path = os.path.join(scratch, "doc.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"note": "[x]", "orders": [{"order_id": "5", "amount": "7"}], "more": [1]}')
+    assert [(r.order_id, r.amount) for r in files.read_json(spark, path).collect()] == [("5", "7")]
+
+
+def test_partitioned_json_files_are_arrays(spark, scratch):
+    path = os.path.join(scratch, "by-status")
+    df = spark.range(6000).selectExpr("id", "concat('s', id % 3) AS status").repartition(3)
+    sinks.write_partitioned(df, path, "json", "status")
+    ids = []
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.startswith("part-"):
+                with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                    records = json.load(fh)
+                assert {f"status=s{r['id'] % 3}" for r in records} == {os.path.basename(folder)}
+                ids += [r["id"] for r in records]
+    assert sorted(ids) == list(range(6000))
