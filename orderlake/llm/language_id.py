@@ -64,12 +64,14 @@ class LanguageModel:
 
 def fit(counts: np.ndarray, languages: list[str], dimensions: int = 16, passes: int = 12,
         rate: float = 0.3, seed: int = 7) -> LanguageModel:
-    """Train on rows of n-gram counts; every fifth row is held back for calibration."""
+    """Train on rows of n-gram counts (as 32-bit floats, turned into shares in place, so the
+    driver holds them once); every fifth row is held back for calibration."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     target = np.array([names.index(x) for x in languages])
-    shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    shares = counts
+    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
     held = np.arange(len(target)) % 5 == 4
     rows = np.flatnonzero(~held)
     random = np.random.default_rng(seed)
@@ -118,7 +120,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def train(docs: DataFrame, per_language: int = 800) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Train on at most ``per_language`` documents of each language (doc_id, text, lang),
     never on the held-out third.  Each gives its whole text and one short passage, so that
     short documents are judged well too."""
