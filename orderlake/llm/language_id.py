@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlake.sources.tables import read_table
 
 UNDETERMINED = "und"
-BUCKETS = 1 << 14
+BUCKETS = 1 << 13
 _LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -33,7 +33,7 @@ def subwords(text: str) -> np.ndarray:
     grams, found = np.zeros(len(codes), np.uint32), []
     for n in range(1, min(4, len(codes)) + 1):
         grams = grams[:len(codes) - n + 1] * np.uint32(0x01000193) + codes[n - 1:]
-        found.append((grams ^ (grams >> np.uint32(15))) * np.uint32(0x85EBCA6B + 2 * n) >> np.uint32(18))
+        found.append((grams ^ (grams >> np.uint32(15))) * np.uint32(0x85EBCA6B + 2 * n) >> np.uint32(19))
     return np.concatenate(found)
 
 
