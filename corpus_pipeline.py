@@ -1,7 +1,7 @@
 """Preparation of a training corpus from raw documents, in five stages.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with all their
-columns; the last returns packed token sequences instead.  ``run`` writes every stage's
+columns; the last returns places in packed token sequences instead.  ``run`` writes every stage's
 result as Parquet and hands what it reads back to the next, so a stage that fails is
 repeated alone.
 """
@@ -49,8 +49,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as token pieces, each with its place in a training sequence."""
-    return packing.pack(stored(packing.token_pieces(docs, packing.default_tokenizer()), "token-pieces"))
+    """The place of every token piece of every document in a training sequence.
+
+    Token ids stay out of the shuffles; ``packing.token_pieces`` gives them again.
+    """
+    pieces = packing.token_pieces(docs, packing.default_tokenizer()).drop("ids")
+    return packing.pack(stored(pieces, "token-pieces"))
 
 
 STAGES = [
