@@ -1,14 +1,15 @@
 """Language identification with averaged subword embeddings and a linear softmax.
 
 A text is the average of the embeddings of its hashed character n-grams, and a linear
-layer turns the average into a probability for each language.  The model is trained on
-the driver by stochastic gradient descent over a bounded sample of labelled documents,
-whose features are computed by Spark.  Held-back sample documents calibrate the
+layer turns the average into a probability for each language.  The model is trained in
+one task by stochastic gradient descent over a bounded sample of labelled documents, and
+only its weights reach the driver.  Held-back sample documents calibrate the
 probabilities and set the score below which a prediction is rejected.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,15 +27,17 @@ _LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def subwords(text: str) -> np.ndarray:
-    """The hashed n-grams of one to four characters of a text, word edges included."""
+def subword_counts(text: str) -> np.ndarray:
+    """How often a text has the n-grams of each bucket: those of one to four characters,
+    word edges included."""
     letters = _NOT_LETTERS.sub(" ", f" {text.lower()} ")
     codes = np.frombuffer(letters.encode("utf-32-le", "replace"), np.uint32)
-    grams, found = np.zeros(len(codes), np.uint32), []
+    grams, counts = np.zeros(len(codes), np.uint32), np.zeros(BUCKETS, np.int64)
     for n in range(1, min(4, len(codes)) + 1):
         grams = grams[:len(codes) - n + 1] * np.uint32(0x01000193) + codes[n - 1:]
-        found.append((grams ^ (grams >> np.uint32(15))) * np.uint32(0x85EBCA6B + 2 * n) >> np.uint32(19))
-    return np.concatenate(found)
+        buckets = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x85EBCA6B + 2 * n) >> np.uint32(19)
+        counts += np.bincount(buckets, minlength=BUCKETS)
+    return counts
 
 
 @dataclass
@@ -53,25 +56,39 @@ class LanguageModel:
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 without any letter."""
-        if not text or not self.languages or not _LETTER.search(text):
-            return UNDETERMINED, 0.0
-        chances = self.probabilities(self.weights.take(subwords(text), axis=0).mean(axis=0, dtype=float)[None, :])[0]
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its probability and whether that is enough to accept it.
+
+        Null texts and texts without a letter are ``und`` with score 0 and not accepted.  A
+        model trained on nothing accepts every text that has a letter.
+        """
+        if not text or not _LETTER.search(text):
+            return UNDETERMINED, 0.0, False
+        if not self.languages:
+            return UNDETERMINED, 0.0, True
+        counts = subword_counts(text)
+        chances = self.probabilities((counts @ self.weights / counts.sum())[None, :])[0]
         best = int(chances.argmax())
-        return self.languages[best], float(min(1.0, chances[best]))
+        score = float(min(1.0, chances[best]))
+        return self.languages[best], score, score >= self.least_score
 
 
-def fit(counts: np.ndarray, languages: list[str], dimensions: int = 16, passes: int = 12,
-        rate: float = 0.3, seed: int = 7) -> LanguageModel:
-    """Train on rows of n-gram counts (as 32-bit floats, turned into shares in place, so the
-    driver holds them once); every fifth row is held back for calibration."""
+def _shares(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A row of n-gram shares for each pair of n-gram buckets and their counts."""
+    shares = np.zeros((len(rows), BUCKETS), np.float32)
+    for row, (buckets, counts) in zip(shares, rows):
+        row[buckets] = counts / counts.sum()
+    return shares
+
+
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], dimensions: int = 16,
+        passes: int = 12, rate: float = 0.3, seed: int = 7) -> LanguageModel:
+    """Train on texts given as the n-gram buckets they use and the counts of those; every
+    fifth text is held back for calibration."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     target = np.array([names.index(x) for x in languages])
-    shares = counts
-    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
     held = np.arange(len(target)) % 5 == 4
     rows = np.flatnonzero(~held)
     random = np.random.default_rng(seed)
@@ -82,20 +99,22 @@ def fit(counts: np.ndarray, languages: list[str], dimensions: int = 16, passes:
         random.shuffle(rows)
         for at in range(0, len(rows), 32):
             batch = rows[at:at + 32]
-            averaged = shares[batch] @ embeddings
+            shares = _shares([texts[row] for row in batch])
+            averaged = shares @ embeddings
             logits = 10 * (averaged @ output) + bias
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
             error[np.arange(len(batch)), target[batch]] -= 1
             error *= 10 * rate * (1 - turn / passes) / len(batch)
-            used = np.flatnonzero(shares[batch].any(axis=0))
-            back = shares[batch][:, used].T @ (error @ output.T)
+            used = np.flatnonzero(shares.any(axis=0))
+            back = shares[:, used].T @ (error @ output.T)
             output -= averaged.T @ error
             embeddings[used] -= 10 * back
             bias -= error.sum(axis=0) / 10
     model = LanguageModel(names, 10 * (embeddings @ output), bias)
     if held.any():
-        _calibrate(model, shares[held] @ model.weights, target[held])
+        averages = [_shares([texts[row]]) @ model.weights for row in np.flatnonzero(held)]
+        _calibrate(model, np.concatenate(averages), target[held])
     return model
 
 
@@ -136,43 +155,55 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
                 middle = len(text) // 2
                 for part, piece in enumerate((text, text[middle:middle + 60])):
                     if _LETTER.search(piece):
-                        counts = np.bincount(subwords(piece), minlength=BUCKETS)
+                        counts = subword_counts(piece)
                         used = np.flatnonzero(counts)
                         rows.append((doc_id, part, lang, used.astype(np.int32), counts[used].astype(np.int32)))
             yield pd.DataFrame(rows, columns=["doc_id", "part", "lang", "buckets", "counts"])
 
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, languages = [], []
+        for batch in batches:
+            texts += zip(batch["buckets"], batch["counts"])
+            languages += batch["lang"].tolist()
+        yield pd.DataFrame({"model": [pickle.dumps(fit(texts, languages))]})
+
     sample = (docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
               .join(F.broadcast(chosen), "doc_id", "left_semi")
-              .mapInPandas(features, "doc_id long, part int, lang string, buckets array<int>, counts array<int>")
-              .toPandas().sort_values(["doc_id", "part"]))
-    counts = np.zeros((len(sample), BUCKETS), np.float32)
-    for row, buckets, n in zip(counts, sample["buckets"], sample["counts"]):
-        row[buckets] = n
-    return fit(counts, sample["lang"].tolist())
+              .mapInPandas(features, "doc_id long, part int, lang string, buckets array<int>, counts array<int>"))
+    # one task, because the sample has at most 2 * per_language rows of each language
+    learned = (sample.repartition(1).sortWithinPartitions("doc_id", "part", "lang", "buckets", "counts")
+               .mapInPandas(learn, "model binary").first())
+    return pickle.loads(learned["model"]) if learned else fit([], [])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict from text alone: doc_id, lang_pred, score (0 to 1), accepted.
-
-    Null texts and texts without a letter are ``und`` with score 0 and not accepted.  A
-    model trained on nothing accepts every text that has a letter.
-    """
+    """Predict from text alone: doc_id, lang_pred, score (0 to 1), accepted (see
+    :meth:`LanguageModel.predict`)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
         for batch in batches:
-            guesses = [model.predict(text) for text in batch["text"]]
-            accepted = [score >= model.least_score and lang != UNDETERMINED if model.languages
-                        else bool(text and _LETTER.search(text))
-                        for text, (lang, score) in zip(batch["text"], guesses)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x for x, _ in guesses],
-                                "score": [x for _, x in guesses], "accepted": accepted})
+            guesses = [shared.value.predict(text) for text in batch["text"]]
+            found = pd.DataFrame(guesses, columns=["lang_pred", "score", "accepted"])
+            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield found
 
     return docs.select("doc_id", "text").mapInPandas(
         predict, "doc_id long, lang_pred string, score double, accepted boolean")
 
 
+def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, with all their columns and without
+    a shuffle: only texts go to Python."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def accepted(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.predict(text)[2] for text in texts], dtype=bool)
+
+    return docs.where(accepted(docs["text"]))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, from a model trained on two thirds of them."""
     docs = read_table(spark, folder, "documents")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import scratch_path
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import small_batches, stored
 from orderlake.sources.tables import read_table
 
 #: Kinds in the order in which spans with the same start are listed: the pattern, the
@@ -80,7 +80,8 @@ def scan_texts(docs: DataFrame, ledger_folder: str) -> DataFrame:
     known = open_ledger(spark, ledger_folder).where(F.col("rule_version") == RULE_VERSION)
     unseen = blobs.select("blob", "text").dropDuplicates(["blob"]).join(
         known.select("blob"), "blob", "left_anti")
-    unseen.mapInPandas(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_folder)
+    with small_batches(spark):
+        unseen.mapInPandas(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_folder)
 
     findings = open_ledger(spark, ledger_folder).where(F.col("rule_version") == RULE_VERSION)
     return blobs.select("doc_id", "blob").join(findings.drop("rule_version"), "blob")

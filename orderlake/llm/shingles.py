@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+#: Texts are hashed in parts of about so many bytes, which bounds the memory a long one takes.
+PART = 1 << 17
+_SPACE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 64, 256, np.uint64)
@@ -32,7 +37,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word, words being separated by ASCII white space."""
-    data = np.frombuffer(text, np.uint8)
+    data, found, at = np.frombuffer(text, np.uint8), [np.zeros(0, np.uint64)], 0
+    while at < len(data):
+        space = _SPACE_BYTE.search(text, at + PART)  # parts end between words
+        end = space.start() if space else len(data)
+        found.append(_part_hashes(data[at:end]))
+        at = end
+    return np.concatenate(found)
+
+
+def _part_hashes(data: np.ndarray) -> np.ndarray:
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(inside))
