@@ -26,8 +26,7 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; texts that are null, have no letter or fit no
     learned language go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return _only(docs, stored(found.where("accepted").select("doc_id"), "identified"))
+    return language_id.identified(docs, language_id.train(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
