@@ -143,10 +143,13 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Train on at most ``per_language`` documents of each language (doc_id, text, lang),
     never on the held-out third.  Each gives its whole text and one short passage, so that
     short documents are judged well too."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-              .select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= per_language).select("doc_id"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(256))  # so no task ranks a whole language
+    chosen = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "lang")
+    for keys in (["lang", part], ["lang"]):
+        chosen = (chosen.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+                  .where(F.col("_n") <= per_language).drop("_n"))
+    chosen = chosen.select("doc_id")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
