@@ -193,6 +193,21 @@ def delete_blockers(parent_ids: DataFrame, child: DataFrame, child_col: str) ->
     return child.join(keys, child_col, "left_semi")
 
 
+def delete_unreferenced(parents: DataFrame, key: str, condition: Column, *children: DataFrame) -> DataFrame:
+    """``parents`` without the rows matching ``condition``.
+
+    The whole delete is refused with a ValueError when a row of ``children`` still
+    names one of them in its column ``key``.
+    """
+    chosen = F.coalesce(condition, F.lit(False))
+    doomed = parents.where(chosen).select(key)
+    for child in children:
+        blocker = delete_blockers(doomed, child, key).first()
+        if blocker is not None:
+            raise ValueError(f"delete refused: {key} {blocker[key]} is still referenced")
+    return parents.where(~chosen)
+
+
 # --- merges and history ---------------------------------------------------------------------
 
 def classify_status_events(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -292,6 +307,6 @@ def order_status_history(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 __all__ = ["conform_table", "validate_customers", "validate_new_orders", "append_with_ids",
            "insert_ignore", "register_customers", "update_where", "update_order_status",
-           "delete_cascade", "delete_blockers", "order_status_merge", "order_status_history",
+           "delete_cascade", "delete_blockers", "delete_unreferenced", "order_status_merge", "order_status_history",
            "product_price_history",
            "conform", "rule_failures"]

@@ -93,8 +93,12 @@ def top_customers(orders: DataFrame, customers: DataFrame, limit: int = 10) -> D
 
 
 def top_orders(orders: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` largest completed orders with the buyer's name; ties by order_id."""
-    named = completed(orders).join(customers.select("customer_id", "full_name"),
+    """The ``n`` largest completed orders with the buyer's name; ties by order_id.
+
+    At most ``n`` orders of a customer can be among them, so only those meet the names.
+    """
+    largest = Window.partitionBy("customer_id").orderBy(F.col("total_amount").desc(), F.col("order_id").asc())
+    named = completed(orders).withColumn("_n", F.row_number().over(largest)).where(F.col("_n") <= n).join(customers.select("customer_id", "full_name"),
                                    "customer_id", "inner")
     return (named.select("order_id", "full_name", "order_date", "total_amount", "status")
             .orderBy(F.col("total_amount").desc(), F.col("order_id").asc())
@@ -151,8 +155,7 @@ def product_performance(items: DataFrame, products: DataFrame, orders: DataFrame
                         statuses=("completed", "processing")) -> DataFrame:
     """Per product over completed and processing orders, ranked in category by gross revenue.
 
-    Items are reduced to one row per product before the catalog is joined; the
-    catalog is broadcast only after its size is checked.
+    Items are reduced to one row per product before the catalog is joined.
     """
     open_orders = orders.where(F.col("status").isin(list(statuses))).select("order_id")
     lines = items.join(open_orders, "order_id", "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.config import scratch_path
 from orderlake.operators import cleaning, feed, profile
 from orderlake.plans.etl import preview_clean, run_etl_frame
-from orderlake.sinks.files import write_partitioned
+from orderlake.sinks.files import write_partitioned, write_report
 from orderlake.sources.tables import read_table
 
 FEED_ORDER = ["source_file", "row_no"]
@@ -55,8 +55,10 @@ def cleaning_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_orders_report(spark: SparkSession, folder: str,
                         now: datetime | None = None) -> DataFrame:
-    """The one-row profile report of the clean order table."""
-    return profile.profile_report(clean_feed(spark, folder, now), now=now)
+    """The one-row profile report of the clean order table, also written as a JSON document."""
+    report = profile.profile_report(clean_feed(spark, folder, now), now=now)
+    write_report(report, scratch_path(spark, "clean-orders-report"), "order_feed_clean")
+    return report
 
 
 def feed_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

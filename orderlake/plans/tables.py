@@ -174,12 +174,15 @@ SELECT order_id, status, valid_from, valid_to, valid_to IS NULL AS is_current, o
 
 
 def apply_change_batches(spark: SparkSession, folder: str,
-                         now: _dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Apply weekly batches all-or-nothing; writes violations and final tables."""
+                         now: _dt.datetime | None = None) -> DataFrame:
+    """Apply weekly batches all-or-nothing; writes violations and final tables.
+
+    Inserted customers are dated ``now``, by default the time of the run.
+    """
     result = batches.apply_change_batches(
         read_table(spark, folder, "customers"), read_table(spark, folder, "shop_orders"),
         read_table(spark, folder, "customer_requests"), read_table(spark, folder, "order_updates"),
-        now)
+        now or _dt.datetime.now())
     root = scratch_path(spark, "change-batches")
     write_parquet(result["report"], f"{root}/batch_report")
     write_parquet(result["violations"], f"{root}/violations")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import scratch_path
 from orderlake.operators import web as ops
+from orderlake.sinks.files import write_parquet
 from orderlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,12 +34,15 @@ def filter_page_keyword(spark: SparkSession, folder: str, keyword: str = "") ->
 
 def crawl_page_text(spark: SparkSession, folder: str, keyword: str = "",
                     now: datetime = DEFAULT_CRAWL_TIME, write: bool = True) -> DataFrame:
-    """Crawl report per page; also writes one text output per page."""
+    """Crawl report per page; also writes one text output per page and a table of each
+    page's line counts beside them."""
     report = ops.crawl_report(pages(spark, folder), keyword, now)
     if write:
-        target = scratch_path(spark, "crawl")
-        ops.write_crawl_outputs(report, target)
-        log.info("crawl outputs written to %s", target)
+        root = scratch_path(spark, "crawl")
+        report = spark.read.parquet(write_parquet(report, f"{root}/report"))
+        ops.write_crawl_outputs(report, f"{root}/pages")
+        write_parquet(report.select("page_id", "url", "lines_extracted", "lines_kept"), f"{root}/line_counts")
+        log.info("crawl outputs written to %s", root)
     return report
 
 

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.files import fs_and_path
+
 FORMATS = ("csv", "json", "jsonl", "parquet")
 BOM = "﻿"
 # ISO-8601 with microseconds and offset, so text formats keep full precision.
@@ -133,6 +135,20 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) ->
     return path
 
 
+def write_report(report: DataFrame, output_dir: str, name: str) -> str:
+    """Write a one-row report as the single JSON document ``<output_dir>/<name>_report.json``;
+    returns its path.  Nulls are written and non-ASCII text is kept."""
+    path = _target(output_dir, f"{name}_report.json")
+    document = report.select(F.to_json(F.struct(*report.columns), TEXT_OPTIONS)).first()[0]
+    fs, target = fs_and_path(report.sparkSession, path)
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(document.encode("utf-8")))
+    finally:
+        out.close()
+    return path
+
+
 def write_formats(df: DataFrame, output_dir: str, name: str,
                   formats: Sequence[str] = FORMATS) -> dict:
     """Write one result in several formats, each to ``<output_dir>/<fmt>/<name>``.

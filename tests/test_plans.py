@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from orderlake.operators import lines as line_ops
 from orderlake.plans import feed, lines, shop, web
 
 
@@ -21,7 +22,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_no_python_evaluation_outside_fetching(spark, sf001):
-    for df in (feed.clean_feed(spark, sf001), lines.feed_file_quality(spark, sf001),
+    for df in (feed.clean_feed(spark, sf001), line_ops.file_quality(lines.feed_lines(spark, sf001)),
                web.extract_page_text(spark, sf001), shop.product_performance(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
