@@ -95,4 +95,4 @@ def test_change_batches_date_new_customers_with_the_run(spark, sf0001):
     written = spark.read.parquet(_new_folder(spark, before, "change-batches") + "/customers")
     new = written.join(spark.read.parquet(f"{sf0001}/customers.parquet"), "customer_id", "left_anti")
     newest = new.agg(F.max("created_at"), F.count(F.lit(1))).first()
-    assert newest[1] == 0 or newest[0] >= started
+    assert newest[1] > 0 and newest[0] >= started
