@@ -4,7 +4,8 @@ A text is the average of the embeddings of its hashed character n-grams, and a l
 layer turns the average into a probability for each language.  The model is trained in
 one task by stochastic gradient descent over a bounded sample of labelled documents, and
 only its weights reach the driver.  Held-back sample documents calibrate the
-probabilities and set the score below which a prediction is rejected.
+probabilities.  Models that each lack some of the languages show how texts in an unlearned
+language score, which sets the score below which a prediction is rejected.
 """
 
 from __future__ import annotations
@@ -81,16 +82,45 @@ def _shares(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return shares
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], dimensions: int = 16,
-        passes: int = 12, rate: float = 0.3, seed: int = 7) -> LanguageModel:
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], folds: int = 4) -> LanguageModel:
     """Train on texts given as the n-gram buckets they use and the counts of those; every
-    fifth text is held back for calibration."""
+    fifth text is held back for calibration.
+
+    The languages are dealt over at most ``folds`` parts, each left out of one more model, so
+    the number of models doesn't grow with that of languages.
+    """
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     target = np.array([names.index(x) for x in languages])
     held = np.arange(len(target)) % 5 == 4
-    rows = np.flatnonzero(~held)
+    model = _descend(texts, target, np.flatnonzero(~held), names)
+    if held.any():
+        known = _averages(model, texts, np.flatnonzero(held))
+        _sharpen(model, known, target[held])
+        foreign = []
+        for fold in range(folds if len(names) > 2 else 0):  # one language alone has no doubtful scores
+            left_out = target % folds == fold
+            if (held & left_out).any():
+                kept = [k for k in range(len(names)) if k % folds != fold]
+                other = _descend(texts, np.searchsorted(kept, target), np.flatnonzero(~held & ~left_out),
+                                 [names[k] for k in kept])
+                other.sharpness = model.sharpness
+                foreign.append(other.probabilities(_averages(other, texts, np.flatnonzero(held & left_out))).max(axis=1))
+        chances = model.probabilities(known)
+        right = chances.max(axis=1)[chances.argmax(axis=1) == target[held]]
+        if len(right):
+            model.least_score = _least_score(right, np.concatenate([*foreign, np.zeros(0)]))
+    return model
+
+
+def _averages(model: LanguageModel, texts: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([_shares([texts[row]]) @ model.weights for row in rows])
+
+
+def _descend(texts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, rows: np.ndarray, names: list[str],
+             dimensions: int = 16, passes: int = 12, rate: float = 0.3, seed: int = 7) -> LanguageModel:
+    """Stochastic gradient descent over ``rows`` of the texts."""
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     output = random.normal(0, 0.1, (dimensions, len(names))).astype(np.float32)
@@ -111,16 +141,11 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], dimens
             output -= averaged.T @ error
             embeddings[used] -= 10 * back
             bias -= error.sum(axis=0) / 10
-    model = LanguageModel(names, 10 * (embeddings @ output), bias)
-    if held.any():
-        averages = [_shares([texts[row]]) @ model.weights for row in np.flatnonzero(held)]
-        _calibrate(model, np.concatenate(averages), target[held])
-    return model
+    return LanguageModel(names, 10 * (embeddings @ output), bias)
 
 
-def _calibrate(model: LanguageModel, averages: np.ndarray, target: np.ndarray) -> None:
-    """Scale the logits to the likeliest sharpness, then reject scores lower than those of
-    99.9% of right predictions, at most the score at which a guess is as good."""
+def _sharpen(model: LanguageModel, averages: np.ndarray, target: np.ndarray) -> None:
+    """Scale the logits to the likeliest sharpness."""
     own = np.arange(len(target))
 
     def loss(sharpness: float) -> float:
@@ -128,10 +153,18 @@ def _calibrate(model: LanguageModel, averages: np.ndarray, target: np.ndarray) -
         return -np.log(np.maximum(model.probabilities(averages)[own, target], 1e-12)).mean()
 
     model.sharpness = min((2.0 ** k for k in np.arange(-3, 3.1, 0.5)), key=loss)
-    chances = model.probabilities(averages)
-    right = chances.max(axis=1)[chances.argmax(axis=1) == target]
-    if len(right):
-        model.least_score = min(float(np.quantile(right, 0.001)), 1.2 / len(model.languages))
+
+
+def _least_score(right: np.ndarray, foreign: np.ndarray) -> float:
+    """The score that best separates right predictions from texts in unlearned languages,
+    but never one that rejects more than a hundredth of the right predictions."""
+    most = float(np.quantile(right, 0.01))
+    if not len(foreign):
+        return most
+    scores = np.unique(np.concatenate([right, foreign]))
+    lost = np.searchsorted(np.sort(right), scores) / len(right)
+    stopped = np.searchsorted(np.sort(foreign), scores) / len(foreign)
+    return min(most, float(scores[(stopped - lost).argmax()]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

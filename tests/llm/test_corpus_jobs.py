@@ -194,6 +194,15 @@ def test_language_of_held_out_documents(spark, sf001):
     assert found.where("lang_pred = lang").count() >= 0.97 * found.count()
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language_id.train(docs.where("lang != 'fr'"))
+    found = language_id.identify(docs, model).join(docs.select("doc_id", "lang"), "doc_id").where(language_id.held_out())
+    share = {r.foreign: r.share for r in found.groupBy((F.col("lang") == "fr").alias("foreign")).agg(
+        F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert share[True] <= 0.1 and share[False] >= 0.97
+
+
 def test_language_of_texts_without_letters_and_without_labels(spark, docs):
     model = language_id.train(docs.where("false"))
     got = {r.doc_id: (r.lang_pred, r.score, r.accepted) for r in language_id.identify(docs, model).collect()}
