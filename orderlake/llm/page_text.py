@@ -4,8 +4,9 @@ Each page is read once into text blocks of its article.  Menus, headers, footers
 sidebars, notices, adverts, forms and comments are recognised by element and by class.
 What a site repeats without such marks is recognised by counting: every element around
 a block is hashed with its contents, Spark counts the hashes per host, and elements
-found on many pages of the host are deleted.  Paragraphs and headings of an article are
-its text, not a template, however often they recur.
+found in many different articles of the host are deleted.  Pages with the same blocks are
+one article, so copies of a page don't make its text a template.  Paragraphs and headings
+of an article are its text, not a template, however often they recur.
 """
 
 from __future__ import annotations
@@ -158,15 +159,16 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
     """Main text of every page: page_id, url, text (blocks joined by an empty line).
 
-    An element is a template when at least ``min_pages`` pages and ``min_share`` of its
-    host's pages have it.  The share bounds how many templates a host can have, so they
+    An element is a template when at least ``min_pages`` different articles and ``min_share``
+    of those of its host have it.  The share bounds how many templates a host can have, so they
     fit in one row per host.  Pages without a host have no templates.
     """
     parsed = stored(page_blocks(pages), "page-blocks")
-    elements = parsed.where("host is not null").select(
-        "host", F.explode(F.array_distinct(F.flatten(F.col("blocks.within")))).alias("element"))
-    sizes = parsed.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    templates = (elements.groupBy("host", "element").agg(F.count(F.lit(1)).alias("found"))
+    articles = parsed.where("host is not null").withColumn("article", F.xxhash64("blocks.text"))
+    elements = articles.select(
+        "host", "article", F.explode(F.array_distinct(F.flatten(F.col("blocks.within")))).alias("element"))
+    sizes = articles.groupBy("host").agg(F.count_distinct("article").alias("pages"))
+    templates = (elements.groupBy("host", "element").agg(F.count_distinct("article").alias("found"))
                  .where(F.col("found") >= min_pages).join(sizes, "host")
                  .where(F.col("found") >= min_share * F.col("pages"))
                  .groupBy("host").agg(F.collect_list("element").alias("templates")))

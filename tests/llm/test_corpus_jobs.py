@@ -154,6 +154,14 @@ def test_page_text_drops_site_parts_and_templates(spark):
     assert [got[i] for i in range(10, 25)] == [f"Story {i}" for i in range(10, 25)]
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    page = "<body><div>Welcome to the site</div><div class=body><p>Story %d</p></div>"
+    rows = [(i, f"http://a.example/{i}", page % max(i, 20)) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {i: f"Story {max(i, 20)}" for i in range(40)}
+
+
 def test_encoding_and_packing_equal_the_tokenizer(docs, texts):
     path = bpe_lexicon.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
