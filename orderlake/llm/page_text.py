@@ -156,24 +156,21 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInPandas(parse, BLOCK_SCHEMA)
 
 
-def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """Main text of every page: page_id, url, text (blocks joined by an empty line).
 
-    An element is a template when at least ``min_pages`` different articles and ``min_share``
-    of those of its host have it.  The share bounds how many templates a host can have, so they
-    fit in one row per host.  Pages without a host have no templates.
+    An element is a template when at least ``min_pages`` different articles of its host have
+    it, whatever the host's size.  Pages without a host have no templates.
     """
-    parsed = stored(page_blocks(pages), "page-blocks")
-    articles = parsed.where("host is not null").withColumn("article", F.xxhash64("blocks.text"))
-    elements = articles.select(
-        "host", "article", F.explode(F.array_distinct(F.flatten(F.col("blocks.within")))).alias("element"))
-    sizes = articles.groupBy("host").agg(F.count_distinct("article").alias("pages"))
+    parsed = stored(page_blocks(pages).withColumn("row", F.monotonically_increasing_id()), "page-blocks")
+    elements = parsed.where("host is not null").select(
+        "row", "host", F.xxhash64("blocks.text").alias("article"),
+        F.explode(F.array_distinct(F.flatten(F.col("blocks.within")))).alias("element"))
     templates = (elements.groupBy("host", "element").agg(F.count_distinct("article").alias("found"))
-                 .where(F.col("found") >= min_pages).join(sizes, "host")
-                 .where(F.col("found") >= min_share * F.col("pages"))
-                 .groupBy("host").agg(F.collect_list("element").alias("templates")))
+                 .where(F.col("found") >= min_pages).select("host", "element"))
+    found = elements.join(templates, ["host", "element"]).groupBy("row").agg(F.collect_list("element").alias("templates"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("templates")), F.lit(False)))
-    return parsed.join(templates, "host", "left").select(
+    return parsed.join(found, "row", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
 
 

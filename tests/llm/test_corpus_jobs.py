@@ -162,6 +162,13 @@ def test_copies_of_a_page_keep_their_article(spark):
     assert got == {i: f"Story {max(i, 20)}" for i in range(40)}
 
 
+def test_templates_of_a_section_go_whatever_the_size_of_the_host(spark):
+    section = "<div>Read more in this section</div>"
+    rows = [(i, f"http://a.example/{i}", f"<body>{section if i < 12 else ''}<p>Story {i}</p>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"Story {i}" for i in range(400)}
+
+
 def test_encoding_and_packing_equal_the_tokenizer(docs, texts):
     path = bpe_lexicon.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
