@@ -50,17 +50,17 @@ BLOCK_SCHEMA = "page_id long, url string, host string, blocks array<struct<text:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "parts", "key")
+    __slots__ = ("tag", "dropped", "marked", "article", "main", "parts", "key")
 
-    def __init__(self, tag: str, dropped: bool, main: bool):
+    def __init__(self, tag: str, dropped: bool = False, marked: bool = False, article: bool = False, main: bool = False):
         self.tag, self.dropped, self.main = tag, dropped, main
+        self.marked = marked  # dropped too, unless the page's article proves to be inside
+        self.article = article  # an article or main element, or around one that has ended
         self.parts: list[str] = []  # tags and text inside, for the hash
         self.key = 0
 
 
-def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in _DROPPED and not (tag == "header" and in_main):  # an article's header holds its title
-        return True
+def _is_marked(attributes: str, in_main: bool) -> bool:
     for match in _MARKS.finditer(attributes) if "=" in attributes else ():
         words = re.sub(r"([a-z])([A-Z])", r"\1 \2", match[1] or match[2] or match[3] or "").lower()
         if not _DROPPED_MARKS.isdisjoint(re.split(r"[^a-z]+", words)) and not (in_main and words == "header"):
@@ -70,11 +70,16 @@ def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
 
 def text_blocks(page: str) -> list[tuple[str, list[int]]]:
     """The article's blocks in page order, each with the hashes of the elements around it
-    that may prove to be site templates."""
-    root = _Element("", False, False)
+    that may prove to be site templates.
+
+    The page's article is the article or main element with most text of its own.  Marks on
+    elements around it describe the page's layout and drop nothing.
+    """
+    root = _Element("")
     open_: list[_Element] = [root]
     blocks: list[tuple[str, tuple, bool]] = []  # text, elements around it, inside a main element
     pending: list[str] = []
+    articles: set[_Element] = set()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -92,7 +97,9 @@ def text_blocks(page: str) -> list[tuple[str, list[int]]]:
                 content = "".join(element.parts)
                 element.key = xxhash.xxh3_64_intdigest(f"<{element.tag}>{content}") - (1 << 63)
                 element.parts = []
-                open_[-1].parts.append(f"<{element.tag} {element.key}>")
+                if element.article or not element.marked:
+                    open_[-1].parts.append(f"<{element.tag} {element.key}>")
+                open_[-1].article |= element.article
 
     def say(text: str) -> None:
         if text and not open_[-1].dropped:
@@ -130,10 +137,26 @@ def text_blocks(page: str) -> list[tuple[str, list[int]]]:
                 say(" ")
             continue
         outer = open_[-1]
-        main = outer.main or tag in ("article", "main") or bool(re.search(r"""role\s*=\s*["']?main\b""", match[3]))
-        open_.append(_Element(tag, outer.dropped or _is_dropped(tag, match[3], outer.main), main))
+        article = tag in ("article", "main") or bool(re.search(r"""role\s*=\s*["']?main\b""", match[3]))
+        marked = not article and tag not in ("html", "body") and _is_marked(match[3], outer.main)
+        dropped = tag in _DROPPED and not (tag == "header" and outer.main)  # an article's header holds its title
+        open_.append(_Element(tag, outer.dropped or dropped or marked and tag in _INLINE, marked, article,
+                              outer.main or article))
+        if article:
+            articles.add(open_[-1])
     close(1)
     flush()
+    sizes: dict[_Element, int] = {}
+    for text, around, main in blocks:
+        if main:
+            own = next(e for e in reversed(around) if e in articles)
+            sizes[own] = sizes.get(own, 0) + len(text)
+    layout: tuple = ()
+    if sizes:
+        own = max(sizes, key=sizes.get)
+        around = next(around for _, around, _ in blocks if own in around)
+        layout = around[:around.index(own)]
+    blocks = [b for b in blocks if not any(e.marked and e not in layout for e in b[1])]
     if any(main for _, _, main in blocks):
         blocks = [b for b in blocks if b[2]]
     return [(text, [e.key for e in around if e.tag not in ("html", "body", "article", "main")

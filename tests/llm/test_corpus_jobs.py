@@ -169,6 +169,16 @@ def test_templates_of_a_section_go_whatever_the_size_of_the_host(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"Story {i}" for i in range(400)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article><p>Story</p></article>",
+    "<html class=menu><body class=promo><p>Story</p>",
+    "<div class='page with-banner'><div class=menu>menu</div><main class=search><p>Story</p></main></div>",
+    "<main><div class=with-sidebar><article class=related>Story</article></div><div class=comments><article>no</article>",
+    "<div class=related><article>no</article></div><article>Story</article>"])
+def test_marks_of_the_layout_around_an_article_drop_nothing(page):
+    assert [text for text, _ in page_text.text_blocks(page)] == ["Story"]
+
+
 def test_encoding_and_packing_equal_the_tokenizer(docs, texts):
     path = bpe_lexicon.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
