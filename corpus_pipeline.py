@@ -8,19 +8,28 @@ repeated alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import scratch_path
 from orderlake.llm import exact_dedup, language_id, near_dedup, packing, secret_scan
 from orderlake.llm.storage import stored
+from orderlake.operators.ordering import global_row_number
 from orderlake.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``chosen`` (doc_id), a missing id included."""
-    chosen = chosen.select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+def _document(digest: Column) -> Column:
+    """Names a document by id and text: ids may be missing, or repeat with another text."""
+    return F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), digest)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """One row of each document, with its place by id in ``_row``; missing ids come last."""
+    named = docs.withColumn("_document", _document(F.hex(exact_dedup.text_digest("text"))))
+    order = [F.col("doc_id").asc_nulls_last(), "_document"]
+    places = global_row_number(named.select("doc_id", "_document").distinct(), order, name="_row")
+    return (named.join(places.select("_document", "_row"), "_document")
+            .dropDuplicates(["_document"]).drop("_document"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,14 +39,25 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, the one with the smallest id."""
+    """One row of each text, one with the smallest id."""
     index = exact_dedup.open_index(spark, scratch_path(spark, "digest-index"))
-    return _only(docs, exact_dedup.add_documents(docs, index).where("kept"))
+    kept = exact_dedup.add_documents(docs, index).where("kept").select(
+        _document(F.upper("text_sha256")).alias("_document")).distinct()
+    named = docs.withColumn("_document", _document(F.hex(exact_dedup.text_digest("text"))))
+    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    """One row of each group of near duplicates, one with the smallest id.
+
+    Where ids are missing or repeat, documents are grouped by their place in the order of ids."""
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(
+            docs.columns)
+    numbered = stored(_numbered(docs), "numbered-documents")
+    kept = near_dedup.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).where("kept")
+    return numbered.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -261,6 +261,23 @@ def test_stages_take_odd_and_empty_documents(spark, docs, stage):
         assert rows or table is not docs
 
 
+def test_copies_with_repeated_and_missing_ids_go(spark):
+    # Made-up documents: rows delivered twice, an id with two texts, and copies without an id.
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, "a b"), (1, "a b"), (2, "c d"), (3, "c d"), (3, "e f"), (None, "e f"), (None, "g h"), (None, "g h"),
+            (None, "i j"), (None, long), (None, long + " more"), (7, long + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = [(1, "a b"), (2, "c d"), (3, "e f"), (None, "g h"), (None, "i j")]
+    longs = [(None, long), (None, long + " more"), (7, long + " end")]
+    by_text = lambda found: sorted(((r.doc_id, r.text) for r in found), key=lambda r: r[1])
+    once = corpus_pipeline.drop_copies(spark, docs, "")
+    assert by_text(once.collect()) == sorted(exact + longs, key=lambda r: r[1])
+    for table in (once, docs.where("text != 'c d' AND (doc_id = 3 OR text != 'e f')")
+                  .union(docs.where("doc_id = 2"))):
+        assert by_text(corpus_pipeline.drop_near_copies(spark, table, "").collect()) == \
+            sorted(exact + longs[2:], key=lambda r: r[1])
+
+
 def test_operators_take_empty_tables(spark, docs, scratch):
     none = docs.where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
