@@ -128,11 +128,13 @@ def nearest(rows: DataFrame, is_query, k: int = 5, centroids: int = 16, share: f
     for row in index.groupBy("cell").count().collect():  # one row per cell
         counts[row["cell"]] = row["count"]
 
+    wanted = max(share * counts.sum(), k + 1)  # the query itself is one of them
+
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 one, two = halves(np.frombuffer(b"".join(batch["vector"]), np.float64).reshape(len(batch), -1))
-                cells = [visited_cells(a, b, counts, share * counts.sum()) for a, b in zip(one, two)]
+                cells = [visited_cells(a, b, counts, wanted) for a, b in zip(one, two)]
                 yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": batch["vector"], "cells": cells})
 
     queries = index.where(is_query)

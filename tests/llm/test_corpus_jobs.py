@@ -251,6 +251,13 @@ def test_nearest_vectors(spark):
         assert found == [(i, -s) for s, i in sorted(scores)[:5]]
 
 
+def test_small_tables_give_every_neighbour(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(6, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in vector_search.nearest(table, F.lit(True)).collect())
+    assert found == {i: 5 for i in range(6)}
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda f: f.__name__)
 def test_stages_take_odd_and_empty_documents(spark, docs, stage):
     for table in (docs, docs.where("false")):
