@@ -263,23 +263,23 @@ def order_status_merge(orders: DataFrame, events: DataFrame) -> tuple:
 def product_price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Type 2 price history: a version per price change, with half-open validity.
 
-    The catalog price is the first version (from created_at).  Changes with a
-    null price, dated before the product's created_at, for unknown products, or
-    repeated identically are ignored; at one changed_at only the largest
-    change_id counts; a change opens a version only when the price differs.
+    The catalog price is the first version, from created_at, unless a change is
+    dated exactly then.  Changes with a null price, dated before the product's
+    created_at, for unknown products, or repeated identically are ignored; at one
+    changed_at only the largest change_id counts; a change opens a version only
+    when the price differs.
     """
-    catalog = products.select("product_id", F.col("price"), F.col("created_at"))
-    usable = (changes.where(F.col("new_price").isNotNull()).distinct()
-              .join(catalog.select("product_id", "created_at"), "product_id")
-              .where(F.col("changed_at") >= F.col("created_at")))
-    per_time = usable.groupBy("product_id", "changed_at").agg(
-        F.max(F.struct("change_id", "new_price")).alias("_c"))
-    events = (per_time.select("product_id", F.col("changed_at").alias("valid_from"),
-                              F.col("_c.new_price").alias("price"), F.lit(1).alias("_kind"))
-              .unionByName(catalog.select("product_id", F.col("created_at").alias("valid_from"),
-                                          "price", F.lit(0).alias("_kind"))))
-    history = value_versions(events, ["product_id"], ["valid_from", "_kind"], "price",
-                             "valid_from")
+    catalog = products.select("product_id", F.col("created_at").alias("valid_from"),
+                              F.lit(None).cast("long").alias("change_id"), "price")
+    dated = (changes.where(F.col("new_price").isNotNull())
+             .join(products.select("product_id", "created_at"), "product_id")
+             .where(F.col("changed_at") >= F.col("created_at"))
+             .select("product_id", F.col("changed_at").alias("valid_from"), "change_id",
+                     F.col("new_price").alias("price")))
+    events = catalog.unionByName(dated).groupBy("product_id", "valid_from").agg(
+        F.max(F.struct("change_id", "price")).alias("_c")).select(  # the catalog's null id is the smallest
+            "product_id", "valid_from", "_c.price")
+    history = value_versions(events, ["product_id"], ["valid_from"], "price", "valid_from")
     return history.select(
         "product_id", F.col("price").cast("decimal(15,2)").alias("price"), "valid_from",
         "valid_to", F.col("valid_to").isNull().alias("is_current"))

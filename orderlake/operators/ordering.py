@@ -143,6 +143,35 @@ def _join_spans(rows: DataFrame, spans: DataFrame, keys: list) -> DataFrame:
     return rows.join(renamed, same, "left").drop(*[f"_k{i}" for i in range(len(keys))])
 
 
+def value_in_force(points: DataFrame, versions: DataFrame, key: str, at: str, start: str, value: str,
+                   name: str) -> DataFrame:
+    """Add ``name`` to ``points``: the ``value`` of the version of the same ``key`` in force at the time
+    ``at``, the last that starts then or before; null when none does.
+
+    Versions and points of a key are merged in time order week by week, so no point meets every
+    version and no task holds a whole hot key.  The last value of each week, one small row,
+    carries over to the weeks after it.  A key has one version per ``start``.
+    """
+    points = frozen(points)  # read for the values and for the weeks that need one
+    week = F.date_trunc("week", "_at").alias("_week")
+    times = points.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct("*").alias("_point"),
+                          F.lit(None).cast(f"struct<v:{dict(versions.dtypes)[value]}>").alias("_value"))
+    starts = versions.select(F.col(key).alias("_key"), F.col(start).alias("_at"),
+                             F.lit(None).cast(times.schema["_point"].dataType).alias("_point"),
+                             F.struct(F.col(value).alias("v")).alias("_value"))
+    rows = times.unionByName(starts).select("*", week)
+
+    earlier = Window.partitionBy("_key").orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("_value").isNotNull(), F.struct("_at", "_value")))
+    carried = rows.groupBy("_key", "_week").agg(last.alias("_last")).select(
+        "_key", "_week", F.last("_last._value", ignorenulls=True).over(earlier).alias("_carried"))
+    within = Window.partitionBy("_key", "_week").orderBy("_at", F.col("_value").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_found", F.last("_value", ignorenulls=True).over(within)).where("_point IS NOT NULL")
+    return found.join(carried, ["_key", "_week"], "left").select(
+        "_point.*", F.coalesce("_found", "_carried")["v"].alias(name))
+
+
 def flag_first(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str],
                name: str = "is_first") -> DataFrame:
     """Add boolean ``name``: true on the first row of each group in ascending

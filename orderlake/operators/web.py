@@ -11,8 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.config import frozen
 from orderlake.functions.html import page_lines
 from orderlake.functions.text import host_of
+from orderlake.operators.ordering import global_row_number
 
 
 def fetched_ok(pages: DataFrame) -> DataFrame:
@@ -66,6 +68,40 @@ def page_keyword_counts(pages: DataFrame, keyword: str = "data") -> DataFrame:
                                         F.sum("m").cast("long").alias("matching_lines"))
 
 
+def successive_fetches(pages: DataFrame) -> DataFrame:
+    """``page_id, previous_page_id, url``: each successful fetch of a url with the one before it, by
+    fetched_at and page_id.
+
+    All fetches are numbered in one range-partitioned order, so a url fetched very often is
+    spread over many tasks."""
+    keys = fetched_ok(pages).select("url", "fetched_at", "page_id")
+    numbered = frozen(global_row_number(keys, ["url", "fetched_at", "page_id"], name="place"))
+    before = numbered.select("url", F.col("page_id").alias("previous_page_id"), (F.col("place") + 1).alias("place"))
+    return numbered.join(before, ["place", "url"]).select("page_id", "previous_page_id", "url")
+
+
+def crawl_changes(pages: DataFrame) -> DataFrame:
+    """Text lines that appeared or vanished between a successful fetch and the one before it:
+    ``page_id, previous_page_id, url, change ('added' or 'removed'), line``.
+
+    Lines are compared as sets.  A digest of each page's set comes first, so that texts
+    move only of fetches that differ.
+    """
+    pairs = frozen(successive_fetches(pages))
+    distinct_lines = F.array_distinct(page_lines(F.col("html")))
+    digests = fetched_ok(pages).select("page_id", F.sha2(F.array_join(F.array_sort(distinct_lines), "\n"), 256).alias("digest"))
+    previous = digests.select(F.col("page_id").alias("previous_page_id"), F.col("digest").alias("previous_digest"))
+    differ = frozen(pairs.join(digests, "page_id").join(previous, "previous_page_id")
+                    .where("digest <> previous_digest").select(pairs.columns))
+    texts = fetched_ok(pages).select("page_id", distinct_lines.alias("now"))
+    both = differ.join(texts, "page_id").join(
+        texts.select(F.col("page_id").alias("previous_page_id"), F.col("now").alias("before")), "previous_page_id")
+    changes = F.array(F.struct(F.lit("added").alias("change"), F.array_except("now", "before").alias("lines")),
+                      F.struct(F.lit("removed").alias("change"), F.array_except("before", "now").alias("lines")))
+    return both.select(*pairs.columns, F.explode(changes).alias("c")).select(
+        *pairs.columns, "c.change", F.explode("c.lines").alias("line"))
+
+
 def write_crawl_outputs(report: DataFrame, path: str) -> str:
     """One text output per page headed by its url, keyword and time."""
     header = F.concat_ws("\n", F.concat(F.lit("URL: "), F.col("url")),

@@ -370,20 +370,16 @@ WHERE i.order_id NOT IN (SELECT order_id FROM shop_orders
 
 PRODUCT_PRICE_HISTORY_SQL = """
 WITH c AS (
-  SELECT DISTINCT pc.* FROM price_changes pc JOIN products p ON pc.product_id = p.product_id
-  WHERE pc.new_price IS NOT NULL AND pc.changed_at >= p.created_at),
-t AS (
-  SELECT product_id, changed_at AS valid_from, arg_max(new_price, change_id) AS price, 1 AS kind
-  FROM c GROUP BY product_id, changed_at),
-e AS (
-  SELECT product_id, valid_from, price, kind FROM t
-  UNION ALL SELECT product_id, created_at, price, 0 FROM products),
-k AS (
-  SELECT *, LAG(price) OVER (PARTITION BY product_id ORDER BY valid_from, kind) AS prev FROM e),
+  SELECT pc.product_id, pc.changed_at AS valid_from, pc.change_id, pc.new_price AS price
+  FROM price_changes pc JOIN products p ON pc.product_id = p.product_id
+  WHERE pc.new_price IS NOT NULL AND pc.changed_at >= p.created_at
+  UNION ALL SELECT product_id, created_at, -1, price FROM products),
+e AS (SELECT product_id, valid_from, arg_max(price, change_id) AS price FROM c GROUP BY product_id, valid_from),
+k AS (SELECT *, LAG(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS prev FROM e),
 v AS (SELECT * FROM k WHERE prev IS NULL OR price <> prev)
 SELECT product_id, CAST(price AS DECIMAL(15,2)) AS price, valid_from,
-  LEAD(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from, kind) AS valid_to,
-  LEAD(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from, kind) IS NULL AS is_current
+  LEAD(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to,
+  LEAD(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) IS NULL AS is_current
 FROM v
 """
 

@@ -51,6 +51,11 @@ def page_keyword_counts(spark: SparkSession, folder: str, keyword: str = "data")
     return ops.page_keyword_counts(pages(spark, folder), keyword)
 
 
+def crawl_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Text lines that appeared or vanished since the previous successful fetch of the same url."""
+    return ops.crawl_changes(pages(spark, folder))
+
+
 # --- DuckDB statements of the same results ---------------------------------------
 
 PAGE_LINES_CTE = r"""
