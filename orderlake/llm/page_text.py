@@ -1,12 +1,17 @@
 """Main text of web pages, with site templates removed.
 
-Each page is read once into text blocks of its article.  Menus, headers, footers,
-sidebars, notices, adverts, forms and comments are recognised by element and by class.
-What a site repeats without such marks is recognised by counting: every element around
-a block is hashed with its contents, Spark counts the hashes per host, and elements
-found in many different articles of the host are deleted.  Pages with the same blocks are
-one article, so copies of a page don't make its text a template.  Paragraphs and headings
-of an article are its text, not a template, however often they recur.
+What a site repeats is found by counting.  A first pass reads every page and hashes the subtree of
+each element around its text.  Spark counts the hashes per host, and an element found in many
+different articles of a host is a template.  A second pass reads the pages again and leaves
+out the text inside templates.  Only hashes are written between the passes, never text.
+
+Menus, adverts and footers differ in words from page to page, so outside the article elements are
+hashed by their structure alone.  Inside it a template has to repeat word for word, and paragraphs
+and headings are never one, however often they recur.  Pages with the same text count as one article,
+so copies of a page don't make its text a template.
+
+On sites with too few pages for counting, the parts that are no article text are recognised by
+their elements (``nav``, ``footer``, ``form``) and by words in their classes.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -46,18 +52,32 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
 
-BLOCK_SCHEMA = "page_id long, url string, host string, blocks array<struct<text:string,within:array<long>>>"
+#: Share of a page's text that its innermost part must hold to be the article, where none is marked as such.
+ARTICLE_SHARE = 0.9
+
+
+class Block(NamedTuple):
+    text: str
+    within: list[int]  # hashes of the elements around it that may be templates
+    dropped: bool  # recognised as no article text by elements or classes
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "marked", "article", "main", "parts", "key")
+    __slots__ = ("tag", "hidden", "dropped", "marked", "article", "main", "parts", "shapes", "size", "key", "shape")
 
-    def __init__(self, tag: str, dropped: bool = False, marked: bool = False, article: bool = False, main: bool = False):
-        self.tag, self.dropped, self.main = tag, dropped, main
+    def __init__(self, tag: str, hidden: bool = False, dropped: bool = False, marked: bool = False, article: bool = False,
+                 main: bool = False):
+        self.tag, self.hidden, self.dropped, self.main = tag, hidden, dropped, main
         self.marked = marked  # dropped too, unless the page's article proves to be inside
         self.article = article  # an article or main element, or around one that has ended
-        self.parts: list[str] = []  # tags and text inside, for the hash
-        self.key = 0
+        self.parts: list[str] = []  # tags and text inside, for the hash of the contents
+        self.shapes: set[int] = set()  # structures inside, for the hash of the structure
+        self.size = 0  # characters inside
+        self.key = self.shape = 0
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def _is_marked(attributes: str, in_main: bool) -> bool:
@@ -68,24 +88,25 @@ def _is_marked(attributes: str, in_main: bool) -> bool:
     return False
 
 
-def text_blocks(page: str) -> list[tuple[str, list[int]]]:
-    """The article's blocks in page order, each with the hashes of the elements around it
-    that may prove to be site templates.
+def text_blocks(page: str, marks: bool = True) -> list[Block]:
+    """All text blocks in page order.
 
-    The page's article is the article or main element with most text of its own.  Marks on
-    elements around it describe the page's layout and drop nothing.
+    The page's article is the article or main element with most text of its own, else the innermost element
+    with nearly all text.  Marks on elements around it describe the page's layout and drop nothing.
+    Without ``marks`` no block counts as dropped.
     """
     root = _Element("")
     open_: list[_Element] = [root]
-    blocks: list[tuple[str, tuple, bool]] = []  # text, elements around it, inside a main element
+    blocks: list[tuple[str, tuple, bool, bool]] = []  # text, elements around it, in a main element, dropped
     pending: list[str] = []
     articles: set[_Element] = set()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
         pending.clear()
-        if text and not open_[-1].dropped:
-            blocks.append((text, tuple(open_[1:]), open_[-1].main))
+        if text:
+            blocks.append((text, tuple(open_[1:]), open_[-1].main, open_[-1].dropped))
+            open_[-1].size += len(text)
 
     def close(depth: int) -> None:
         while len(open_) > depth:
@@ -93,16 +114,19 @@ def text_blocks(page: str) -> list[tuple[str, list[int]]]:
             if element.tag not in _INLINE:
                 flush()
             open_.pop()
-            if element.parts is not open_[-1].parts:
-                content = "".join(element.parts)
-                element.key = xxhash.xxh3_64_intdigest(f"<{element.tag}>{content}") - (1 << 63)
-                element.parts = []
-                if element.article or not element.marked:
-                    open_[-1].parts.append(f"<{element.tag} {element.key}>")
-                open_[-1].article |= element.article
+            outer = open_[-1]
+            element.key = _hash(f"<{element.tag}>{''.join(element.parts)}")
+            element.parts = []
+            if element.article or not (element.marked or element.dropped):
+                outer.parts.append(f"<{element.tag} {element.key}>")
+            if element.tag not in _INLINE:
+                element.shape = _hash(f"{element.tag} {sorted(element.shapes)}")
+                outer.shapes.add(element.shape)
+            outer.size += element.size
+            outer.article |= element.article
 
     def say(text: str) -> None:
-        if text and not open_[-1].dropped:
+        if text and not open_[-1].hidden:
             pending.append(text)
             open_[-1].parts.append(text)
 
@@ -138,63 +162,89 @@ def text_blocks(page: str) -> list[tuple[str, list[int]]]:
             continue
         outer = open_[-1]
         article = tag in ("article", "main") or bool(re.search(r"""role\s*=\s*["']?main\b""", match[3]))
-        marked = not article and tag not in ("html", "body") and _is_marked(match[3], outer.main)
-        dropped = tag in _DROPPED and not (tag == "header" and outer.main)  # an article's header holds its title
-        open_.append(_Element(tag, outer.dropped or dropped or marked and tag in _INLINE, marked, article,
+        marked = marks and not article and tag not in ("html", "body") and _is_marked(match[3], outer.main)
+        dropped = marks and tag in _DROPPED and not (tag == "header" and outer.main)  # an article's header holds its title
+        open_.append(_Element(tag, outer.hidden or marked and tag in _INLINE, outer.dropped or dropped, marked, article,
                               outer.main or article))
         if article:
             articles.add(open_[-1])
     close(1)
     flush()
     sizes: dict[_Element, int] = {}
-    for text, around, main in blocks:
-        if main:
+    for text, around, main, dropped in blocks:
+        if main and not dropped:
             own = next(e for e in reversed(around) if e in articles)
             sizes[own] = sizes.get(own, 0) + len(text)
-    layout: tuple = ()
     if sizes:
         own = max(sizes, key=sizes.get)
-        around = next(around for _, around, _ in blocks if own in around)
-        layout = around[:around.index(own)]
-    blocks = [b for b in blocks if not any(e.marked and e not in layout for e in b[1])]
-    if any(main for _, _, main in blocks):
-        blocks = [b for b in blocks if b[2]]
-    return [(text, [e.key for e in around if e.tag not in ("html", "body", "article", "main")
-                    and e.tag not in _INLINE and not (e.main and e.tag in _PROSE)])
-            for text, around, _ in blocks]
+        layout = next(around[:around.index(own)] for _, around, _, _ in blocks if own in around)
+    else:
+        large = lambda e: e.size >= ARTICLE_SHARE * root.size and e.tag not in _PROSE | _INLINE
+        layout = max((tuple(filter(large, around)) for _, around, _, _ in blocks), default=(), key=len)
+        own = layout[-1] if layout else root
+
+    def may_recur(element: _Element) -> bool:
+        return element.tag not in _INLINE and element.tag not in ("html", "body", "article", "main")
 
+    result = []
+    for text, around, main, dropped in blocks:
+        if own is root or own in around:
+            within = [e.key for e in around if may_recur(e) and not (e.main and e.tag in _PROSE)]
+        else:
+            within = [e.shape for e in around if may_recur(e) and e not in layout]
+        dropped |= marks and (bool(sizes) and not main or any(e.marked and e not in layout for e in around))
+        result.append(Block(text, within, dropped))
+    return result
 
-def page_blocks(pages: DataFrame) -> DataFrame:
-    """Text blocks of every page (page_id, url, html); null html has none."""
+
+def _host(urls: pd.Series) -> pd.Series:
+    return urls.str.extract(r"^[a-zA-Z][^:/]*://(?:[^/?#@]*@)?([^/?#:]*)", expand=False).str.lower()
+
+
+def page_elements(pages: DataFrame, marks: bool = True) -> DataFrame:
+    """What the first pass keeps of each page with a host (key, url, html): key, host and article (both as
+    hashes), and the hashes of the elements around its text."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in text_groups(batch, "html"):
-                yield pd.DataFrame({
-                    "page_id": rows["page_id"], "url": rows["url"],
-                    "host": rows["url"].str.extract(r"^[a-zA-Z][^:/]*://(?:[^/?#@]*@)?([^/?#:]*)", expand=False).str.lower(),
-                    "blocks": [[{"text": t, "within": w} for t, w in text_blocks(page)]
-                               for page in rows["html"].fillna("")]})
+                found = []
+                for key, host, page in zip(rows["key"], _host(rows["url"]), rows["html"].fillna("")):
+                    if isinstance(host, str):
+                        blocks = text_blocks(page, marks)
+                        article = _hash("\n".join(b.text for b in blocks if not b.dropped))
+                        found.append((key, _hash(host), article, sorted({e for b in blocks for e in b.within})))
+                yield pd.DataFrame(found, columns=["key", "host", "article", "elements"])
 
-    return pages.select("page_id", "url", "html").mapInPandas(parse, BLOCK_SCHEMA)
+    return pages.select("key", "url", "html").mapInPandas(parse, "key binary, host long, article long, elements array<long>")
 
 
-def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
-    """Main text of every page: page_id, url, text (blocks joined by an empty line).
+def extract_text(pages: DataFrame, min_pages: int = 10, marks: bool = True) -> DataFrame:
+    """Main text of every page: page_id, url, text (blocks joined by an empty line); null html has none.
 
     An element is a template when at least ``min_pages`` different articles of its host have
-    it, whatever the host's size.  Pages without a host have no templates.
+    it, whatever the host's size.  Pages without a host have no templates.  Without
+    ``marks`` nothing but templates is left out.
     """
-    parsed = stored(page_blocks(pages).withColumn("row", F.monotonically_increasing_id()), "page-blocks")
-    elements = parsed.where("host is not null").select(
-        "row", "host", F.xxhash64("blocks.text").alias("article"),
-        F.explode(F.array_distinct(F.flatten(F.col("blocks.within")))).alias("element"))
+    keyed = pages.select("page_id", "url", "html", F.unhex(F.md5(F.concat_ws("\n", "url", "html"))).alias("key"))
+    elements = stored(page_elements(keyed, marks), "page-elements").select(
+        "key", "host", "article", F.explode("elements").alias("element"))
     templates = (elements.groupBy("host", "element").agg(F.count_distinct("article").alias("found"))
                  .where(F.col("found") >= min_pages).select("host", "element"))
-    found = elements.join(templates, ["host", "element"]).groupBy("row").agg(F.collect_list("element").alias("templates"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("templates")), F.lit(False)))
-    return parsed.join(found, "row", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
+    found = elements.join(templates, ["host", "element"]).groupBy("key").agg(F.collect_set("element").alias("templates"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in text_groups(batch, "html"):
+                texts = []
+                for page, known in zip(rows["html"].fillna(""), rows["templates"]):
+                    known = frozenset() if known is None else frozenset(known.tolist())
+                    texts.append("\n\n".join(b.text for b in text_blocks(page, marks)
+                                             if not b.dropped and known.isdisjoint(b.within)))
+                yield rows[["page_id", "url"]].assign(text=texts)
+
+    return keyed.join(found, "key", "left").select("page_id", "url", "html", "templates").mapInPandas(
+        read, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:

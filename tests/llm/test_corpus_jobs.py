@@ -176,7 +176,22 @@ def test_templates_of_a_section_go_whatever_the_size_of_the_host(spark):
     "<main><div class=with-sidebar><article class=related>Story</article></div><div class=comments><article>no</article>",
     "<div class=related><article>no</article></div><article>Story</article>"])
 def test_marks_of_the_layout_around_an_article_drop_nothing(page):
-    assert [text for text, _ in page_text.text_blocks(page)] == ["Story"]
+    assert [block.text for block in page_text.text_blocks(page) if not block.dropped] == ["Story"]
+
+
+def test_counting_alone_removes_menus_adverts_and_footers(spark):
+    menu = lambda i: "".join(f"<li><a href=/{i}{j}>Topic {i * j}</a></li>" for j in range(3 + i % 4))
+    page = lambda i: f"<nav><ul>{menu(i)}</ul></nav><div class=ad>Buy {i}</div>%s<footer>Visitor {i}</footer>"
+    story = lambda i: f"<h1>Title {i}</h1><div><p>First {i}</p></div><ul><li>Point {i}</li></ul><p>{'Long story ' * 60}{i}</p>"
+    rows = [(i, f"http://{'a' if i % 2 else 'b'}.example/{i}",
+             page(i) % (f"<article>{story(i)}</article>" if i % 2 else f"<div>{story(i)}</div>")) for i in range(40)]
+    rows.append((99, "http://rare.example/", page(99) % "<article>Story</article>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages, marks=False).collect()}
+    for i in range(40):
+        assert got[i].split("\n\n") == [f"Title {i}", f"First {i}", f"Point {i}", f"{'Long story ' * 60}{i}"]
+    assert "Visitor 99" in got[99]  # too few pages to count
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == got | {99: "Story"}
 
 
 def test_encoding_and_packing_equal_the_tokenizer(docs, texts):
