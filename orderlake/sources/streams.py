@@ -1,15 +1,54 @@
-"""Streaming file sources: CSV input in bounded batches."""
+"""CSV files read as they arrive."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
+
+from orderlake.schemas import FEED_COLUMNS
+from orderlake.sources.files import extension, read_csv
+
+log = logging.getLogger(__name__)
+
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_csv_incremental(spark: SparkSession, folder: str, table: str, checkpoint: str,
+                         columns: Sequence[str] = FEED_COLUMNS, files_per_batch: int = 100) -> int:
+    """Append the records of all CSV files in ``folder`` that earlier runs haven't read to ``table``, in
+    batches of at most ``files_per_batch`` files; returns the number of batches.
+
+    The stream carries file names only.  Each batch reads its files with :func:`read_csv`, which knows
+    every file's own header and line numbers, and writes them to a folder of its own.  A batch
+    that was cut short is repeated from the checkpoint into the same folder, so no record is
+    lost or doubled.  A file without the ending ``.csv`` stops the run.
+    """
+    done = []
+
+    def append(batch: DataFrame, number: int) -> None:
+        paths = [row["path"] for row in batch.select("path").collect()]  # at most files_per_batch
+        if wrong := [path for path in paths if extension(path) != "csv"]:
+            raise ValueError(f"not a CSV file: {wrong[0]}")
+        records = read_csv(spark, paths, columns)
+        absent = {c: F.lit(None).cast("string") for c in columns if c not in records.columns}
+        records = records.withColumns(absent).select("file_name", "line_no", *columns)
+        target = f"{table}/batch={number}"
+        records.write.mode("overwrite").parquet(target)
+        log.info("batch %d: %d files, %d records", number, len(paths), spark.read.parquet(target).count())
+        done.append(number)
+
+    stream = spark.readStream.format("binaryFile").schema(BINARY_FILES).option(
+        "maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+    query = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start()
+    query.awaitTermination()
+    return len(done)
 
 
-def read_csv_incremental(spark: SparkSession, path: str, schema: T.StructType,
-                         files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the CSV files of ``path``, at most
-    ``files_per_batch`` files per micro-batch; the union of all batches is the
-    whole input.  Start it with ``trigger(availableNow=True)`` for a bounded run."""
-    return (spark.readStream.schema(schema).option("header", True).option("escape", '"')
-            .option("maxFilesPerTrigger", files_per_batch).csv(path))
+def incremental_records(spark: SparkSession, table: str, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """All records that :func:`read_csv_incremental` has written to ``table``."""
+    schema = ", ".join(["file_name string", "line_no long", *(f"`{c}` string" for c in columns)])
+    return spark.read.schema(schema).parquet(f"{table}/batch=*")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import layout
-from orderlake.plans.etl import run_etl
+from orderlake.plans.etl import ingest_feed_files, run_etl
 from orderlake.sinks import files as sinks
 from orderlake.sources import files
 
@@ -190,3 +190,56 @@ def test_partitioned_json_files_are_arrays(spark, scratch):
                 assert {f"status=s{r['id'] % 3}" for r in records} == {os.path.basename(folder)}
                 ids += [r["id"] for r in records]
     assert sorted(ids) == list(range(6000))
+
+
+def test_carriage_returns_inside_fields_stay(spark, scratch):
+    path = _write(os.path.join(scratch, "cr.csv"), b'order_id,product\r\n1,"two\rlines"\r\n2,b\rc\r\n', "wb")
+    rows = files.read_csv(spark, [path]).orderBy("line_no").collect()
+    assert [(r.line_no, r.order_id, r.product) for r in rows] == [(2, "1", "two\rlines"), (3, "2", "b\rc")]
+
+
+def test_json_columns_that_are_null_everywhere_are_present(spark, scratch):
+    records = [{"order_id": "1", "status": None}, {"order_id": "2"}]
+    for name, text in (("a.json", json.dumps(records)), ("a.jsonl", "\n".join(map(json.dumps, records)))):
+        frame = files.read_auto(spark, _write(os.path.join(scratch, name), text))
+        assert frame.columns == ["source_file", "row_no", "order_id", "status"]
+        assert [tuple(r) for r in frame.orderBy("row_no").collect()] == [(name, 1, "1", None), (name, 2, "2", None)]
+
+
+def test_an_all_null_json_status_counts_as_unknown(spark, scratch):
+    record = {"order_id": "1", "customer_id": "c", "product": "p", "amount": "5", "status": None, "date": "2024-01-01"}
+    summary = run_etl(spark, _write(os.path.join(scratch, "s.json"), json.dumps([record])), scratch)
+    assert [r.status for r in spark.read.parquet(summary["output"]).collect()] == ["unknown"]
+
+
+def test_parquet_files_with_different_columns(spark, scratch):
+    for i, name in enumerate(("order_id", "note")):
+        frame = spark.createDataFrame([(f"v{i}",)], f"{name} string").coalesce(1)
+        frame.write.parquet(f"{scratch}/parts{i}")
+        part = next(f for f in os.listdir(f"{scratch}/parts{i}") if f.endswith(".parquet"))
+        _write(f"{scratch}/in/{i}.parquet", open(f"{scratch}/parts{i}/{part}", "rb").read(), "wb")
+    rows = files.read_order_files(spark, f"{scratch}/in").orderBy("source_file").collect()
+    assert [(r.order_id, r.note) for r in rows] == [("v0", None), (None, "v1")]
+    assert set(files.read_parquet(spark, f"{scratch}/in").columns) == {"file_name", "row_no", "order_id", "note"}
+
+
+def test_files_lacking_required_columns(spark, scratch):
+    _write(f"{scratch}/a.csv", 'note,"status",order_id\nx,y,1\n')
+    _write(f"{scratch}/b.csv", "﻿order_id , amount\r\n2,3\n")
+    paths = [f"{scratch}/a.csv", f"{scratch}/b.csv"]
+    lacking = files.files_lacking_columns(spark, paths, ["order_id", "status", "date"]).collect()
+    assert sorted((r.file_name, r.missing_columns) for r in lacking) == [("a.csv", ["date"]), ("b.csv", ["status", "date"])]
+    kept = files.read_csv(spark, paths, ["order_id", "amount", "status"], required=["order_id", "amount"]).collect()
+    assert [(r.file_name, r.order_id, r.amount) for r in kept] == [("b.csv", "2", "3")]
+
+
+def test_ingest_rejects_files_that_lack_columns(spark, scratch):
+    # Made-up files: the rejected one holds the last row of order 1.
+    _write(f"{scratch}/in/a.csv", "note,date,status,amount,product,customer_id,order_id\nx,2024-01-01,completed,5,pen,c1,1\n")
+    _write(f"{scratch}/in/b.csv", "order_id,customer_id,product,amount,status,date\n2,c2,ink,7,pending,2024-01-02\n"
+                                  "2,c2,ink,8,pending,2024-01-02\n3,c3,,9,pending,2024-01-02\n4,NA,ink,9,pending,2024-01-02\n")
+    _write(f"{scratch}/in/c.csv", "order_id,customer_id,product,date\n1,c1,cup,2024-01-03\n")
+    summary = ingest_feed_files(spark, files.list_files(spark, f"{scratch}/in"), scratch, "orders")
+    clean = {r.order_id: (r.product, int(r.amount)) for r in spark.read.parquet(summary["output"]).collect()}
+    assert clean["1"] == ("pen", 5) and clean["2"] == ("ink", 8) and "4" not in clean
+    assert [tuple(r) for r in spark.read.parquet(summary["rejected"]).collect()] == [("c.csv", ["amount", "status"])]
