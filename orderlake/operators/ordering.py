@@ -5,13 +5,15 @@ a single task.  The helpers here instead range-partition the rows on the
 ordering key, freeze that assignment with a reliable checkpoint (so a retried
 stage sees the same partitions), compute per-partition totals (one row per
 partition and group, so tiny), turn those into offsets, and finish with a
-window *within* each partition.  Ranks, running totals, serial numbers and
-exact quantiles are all built on :func:`ordered_prefix`.
+window *within* each partition.  Ranks, running totals and serial numbers are
+all built on :func:`ordered_prefix`; quantiles and pages are selected instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ from pyspark.sql import functions as F
 from orderlake.config import frozen, shuffle_partitions
 
 
+#: Values of a bracket that one task may sort when quantiles are selected, and the accuracy of the
+#: approximate quantiles that narrow it.
+MOST_SORTED, QUANTILE_ACCURACY = 1_000_000, 10_000
+
+
 def _as_cols(cols: Sequence) -> list:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -221,50 +228,75 @@ def rank_with_running_total(df: DataFrame, value: str, rank_col: str = "rank",
     return df.join(ranks, value, "inner")
 
 
+class _Bracket(NamedTuple):
+    """Where a quantile lies: between two values of a column, with so many values below and inside."""
+
+    column: int
+    p: float
+    position: float  # 0-based, among all values in order
+    low: float | None
+    high: float | None
+    below: int
+    inside: int
+
+    def holds(self) -> Column:
+        value = F.col(f"v{self.column}")
+        return value.isNotNull() if self.low is None else (value >= self.low) & (value <= self.high)
+
+
+def _narrowed(values: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:
+    """Each bracket cut to the approximate surroundings of its quantile, where these hold it."""
+    margin, edges = 4 / QUANTILE_ACCURACY, []
+    for b in brackets:
+        at = (b.position - b.below) / b.inside
+        edges.append(F.percentile_approx(F.when(b.holds(), F.col(f"v{b.column}")),
+                                         [max(0.0, at - margin), min(1.0, at + margin)], QUANTILE_ACCURACY))
+    cut = [b._replace(low=low, high=high) for b, (low, high) in zip(brackets, values.agg(*edges).first())]
+    below = values.agg(*[F.count_if(F.col(f"v{b.column}") < b.low) for b in cut]).first()
+    inside = values.agg(*[F.count_if(b.holds()) for b in cut]).first()
+    cut = [b._replace(below=m, inside=n) for b, m, n in zip(cut, below, inside)]
+    return [new if new.below <= math.floor(new.position) and math.ceil(new.position) < new.below + new.inside else old
+            for new, old in zip(cut, brackets)]
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For fraction p and n non-null values the quantile sits at 0-based position
-    (n - 1) * p of the sorted values.  Values are counted per distinct value,
-    ordered with :func:`ordered_prefix`, and only the 2 x len(probs) needed
-    order statistics per column are looked up, so no task holds a column.
-    Returns ``column_name, p, q`` (q double, null for an empty column).
+    (n - 1) * p of the sorted values.  It is selected, not sorted for: approximate
+    quantiles bracket it, the values below the bracket are counted, and brackets are
+    narrowed until few values are left inside.  Only those are put in order.
+    Returns ``column_name, p, q`` (q double) for every column that has a value.
     """
-    long = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-            .unpivot([], list(columns), "column_name", "v")
-            .where(F.col("v").isNotNull()))
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    prefix = ordered_prefix(counts, ["v"], {"cnt": F.col("cnt")}, ["column_name"])
-
-    # Totals come from the checkpointed counts, not from another pass over the source.
-    totals = prefix.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (totals.select("column_name", "n", F.explode(probs_arr).alias("p"))
-               .withColumn("pos", (F.col("n") - 1) * F.col("p"))
-               .withColumn("lo", F.floor("pos").cast("long"))
-               .withColumn("hi", F.ceil("pos").cast("long"))
-               .withColumn("frac", F.col("pos") - F.col("lo"))
-               .select("column_name", "p", "frac",
-                       F.explode(F.array(
-                           F.struct(F.lit("lo").alias("which"), F.col("lo").alias("r")),
-                           F.struct(F.lit("hi").alias("which"), F.col("hi").alias("r"))))
-                       .alias("t"))
-               .select("column_name", "p", "frac", "t.which", "t.r"))
-    targets = targets.withColumnRenamed("column_name", "t_column")
-    # One target row per (column, fraction, neighbour): bounded by the arguments.
-    hits = prefix.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("t_column"))
-        & (F.col("cnt_before") <= F.col("r"))
-        & (F.col("r") < F.col("cnt_before") + F.col("cnt")),
-        "inner",
-    ).select("column_name", "p", "frac", "which", "v")
-    q = hits.groupBy("column_name", "p").agg(
-        F.max(F.when(F.col("which") == "lo", F.col("v"))).alias("lo_v"),
-        F.max(F.when(F.col("which") == "hi", F.col("v"))).alias("hi_v"),
-        F.first("frac").alias("frac"))
-    return q.select("column_name", "p",
-                    (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")).alias("q"))
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"v{i}") for i, c in enumerate(columns)]).persist()
+    try:
+        counts = values.agg(*[F.count(c) for c in values.columns]).first()
+        brackets = [_Bracket(i, float(p), (n - 1) * p, None, None, 0, n) for i, n in enumerate(counts) if n for p in probs]
+        while any(b.inside > MOST_SORTED for b in brackets) and (closer := _narrowed(values, brackets)) != brackets:
+            brackets = closer
+        found = _sorted_quantiles(values, brackets) if brackets else {}
+    finally:
+        values.unpersist()
+    return df.sparkSession.createDataFrame([(columns[b.column], b.p, found[i]) for i, b in enumerate(brackets)],
+                                           "column_name string, p double, q double")
+
+
+def _sorted_quantiles(values: DataFrame, brackets: list[_Bracket]) -> dict[int, float]:
+    """The quantile of each bracket, by its number, from the values inside in order."""
+    inside = [F.when(b.holds(), F.struct(F.lit(i).alias("bracket"), F.col(f"v{b.column}").alias("v")))
+              for i, b in enumerate(brackets)]
+    counts = (values.select(F.explode(F.array_compact(F.array(*inside))).alias("x"))
+              .groupBy("x.bracket", "x.v").agg(F.count(F.lit(1)).alias("n")))
+    up_to = F.sum("n").over(Window.partitionBy("bracket").orderBy("v"))
+    places = values.sparkSession.createDataFrame(
+        [(i, math.floor(b.position) - b.below, math.ceil(b.position) - b.below) for i, b in enumerate(brackets)],
+        "bracket int, first long, second long")
+    # Order statistics are the first values that the running count goes beyond.
+    ordered = counts.withColumn("up_to", up_to).join(F.broadcast(places), "bracket")  # one row per bracket
+    rows = ordered.groupBy("bracket").agg(F.min(F.when(F.col("up_to") > F.col("first"), F.col("v"))),
+                                          F.min(F.when(F.col("up_to") > F.col("second"), F.col("v")))).collect()
+    return {i: first + (second - first) * (brackets[i].position % 1) if second != first else first
+            for i, first, second in rows}
 
 
 def first_claims(claims: DataFrame, item: str, order_by: Sequence[str], key: str) -> DataFrame:

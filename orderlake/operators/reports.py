@@ -32,10 +32,12 @@ def revenue_for_year(orders: DataFrame, year: int = 2024) -> DataFrame:
     """Monthly completed orders and revenue (double) for one calendar year.
 
     The year is written as a date range so the filter reaches the Parquet scan.
+    Years beyond 1 to 9999 have no orders.
     """
-    start, end = _dt.date(year, 1, 1), _dt.date(year + 1, 1, 1)
-    rows = completed(orders).where((F.col("order_date") >= F.lit(start))
-                                   & (F.col("order_date") < F.lit(end)))
+    in_year = F.lit(False)
+    if _dt.MINYEAR <= year <= _dt.MAXYEAR:
+        in_year = F.col("order_date").between(F.lit(_dt.date(year, 1, 1)), F.lit(_dt.date(year, 12, 31)))
+    rows = completed(orders).where(in_year)
     return (rows.groupBy(F.month("order_date").cast("int").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("total_amount").cast("double").alias("revenue")))

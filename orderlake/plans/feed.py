@@ -11,6 +11,7 @@ from orderlake.config import scratch_path
 from orderlake.operators import cleaning, feed, profile
 from orderlake.plans.etl import preview_clean, run_etl_frame
 from orderlake.sinks.files import write_partitioned, write_report
+from orderlake.sources.files import read_partitioned
 from orderlake.sources.tables import read_table
 
 FEED_ORDER = ["source_file", "row_no"]
@@ -124,7 +125,7 @@ def write_partitioned_feed(spark: SparkSession, folder: str,
         raise ValueError(f"cannot partition by unknown column: {partition_by}")
     target = scratch_path(spark, "partitioned-feed")
     write_partitioned(clean, target, "parquet", partition_by)
-    back = spark.read.schema(clean.schema).parquet(target)
+    back = read_partitioned(spark, target, "parquet", clean.schema, partition_by)
     return back.groupBy(partition_by).agg(F.count(F.lit(1)).alias("rows"))
 
 

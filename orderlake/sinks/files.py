@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.sources.files import fs_and_path
@@ -18,6 +18,10 @@ TEXT_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
                 "ignoreNullFields": "false"}
 
 
+#: Bytes of text that may name a folder as they are, and Spark's folder of nulls.
+LONGEST_FOLDER, NULL_FOLDER = 60, "__HIVE_DEFAULT_PARTITION__"
+
+
 def _target(output_dir: str, name: str) -> str:
     return f"{output_dir.rstrip('/')}/{name}"
 
@@ -104,12 +108,39 @@ def _json_arrays_by_value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         yield pd.DataFrame([(current, line + 1, "]")], columns=[batch.columns[0], "_line", "value"])
 
 
+def _folder_value(column: str) -> Column:
+    """The value that names a row's partition folder: text that is empty, long or reserved goes by its digest."""
+    value = F.col(f"`{column}`")
+    plain = (value != "") & (F.octet_length(value) <= LONGEST_FOLDER) & ~value.startswith("~") & (value != NULL_FOLDER)
+    return F.when(value.isNull() | plain, value).otherwise(F.concat(F.lit("~"), F.substring(F.sha2(value, 256), 1, 40)))
+
+
 def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) -> str:
     """One sub-folder per value of ``partition_by`` (Hive style, values escaped,
-    null in its own folder); the column leaves the payload."""
+    null in its own folder); the column leaves the payload.
+
+    Any text will do: values that can't name a folder, such as empty or very long ones, get a short
+    name, which the small table ``_values`` beside the folders maps to the value.
+    :func:`orderlake.sources.files.read_partitioned` reads everything back.
+    """
     if partition_by not in df.columns:
         raise ValueError(f"cannot partition by unknown column: {partition_by}")
     fmt = fmt.lower()
+    if fmt not in WRITERS:
+        raise ValueError(f"unsupported format: {fmt}")
+    if df.schema[partition_by].dataType.typeName() != "string":
+        return _write_folders(df, path, fmt, partition_by)
+    stored = df.persist()  # read for the rows and for the values
+    try:
+        _write_folders(stored.withColumn(partition_by, _folder_value(partition_by)), path, fmt, partition_by)
+        names = stored.select(_folder_value(partition_by).alias("folder"), F.col(f"`{partition_by}`").alias("value"))
+        write_parquet(names.where("folder <> value").distinct(), f"{path}/_values")
+    finally:
+        stored.unpersist()
+    return path
+
+
+def _write_folders(df: DataFrame, path: str, fmt: str, partition_by: str) -> str:
     writer = df.write.mode("overwrite").partitionBy(partition_by)
     if fmt == "parquet":
         writer.option("compression", "snappy").parquet(path)
@@ -120,7 +151,7 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) ->
          .csv(path))
     elif fmt == "jsonl":
         writer.options(**TEXT_OPTIONS).json(path)
-    elif fmt == "json":
+    else:
         # Every task writes an array per value.  Its lines are numbered and sorted last, so they
         # reach the file in order even when a sort spills.
         records = df.select(
@@ -130,8 +161,6 @@ def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) ->
         (records.mapInPandas(_json_arrays_by_value, f"`{partition_by}` string, _line long, value string")
          .sortWithinPartitions(partition_by, "_line").drop("_line")
          .write.mode("overwrite").partitionBy(partition_by).text(path))
-    else:
-        raise ValueError(f"unsupported format: {fmt}")
     return path
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators import lookup, ordering
 from orderlake.operators.ordering import (exact_quantiles, first_claims, flag_first,
                                           global_row_number,
                                           rank_with_running_total, value_versions)
@@ -113,3 +115,32 @@ def test_value_versions_equal_a_sequential_scan(spark):
         for j, (_, k, v) in enumerate(opened):
             want.append((g, k, v, opened[j + 1][1] if j + 1 < len(opened) else None))
     assert got == sorted(want, key=str)
+
+
+def test_quantiles_are_selected_in_narrowing_brackets(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_SORTED", 40)
+    monkeypatch.setattr(ordering, "QUANTILE_ACCURACY", 100)
+    rng = np.random.default_rng(8)
+    wide, tied = rng.normal(size=5000), rng.choice([1.0, 2.0, 3.0], 5000, p=[0.2, 0.6, 0.2])
+    rows = [(float(a), float(b), None) for a, b in zip(wide, tied)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    found = {(r.column_name, r.p): r.q for r in exact_quantiles(df, ["a", "b", "c"], probs).collect()}
+    expected = {(name, p): float(np.quantile(data, p)) for name, data in (("a", wide), ("b", tied)) for p in probs}
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
+def test_deep_pages_are_found_by_key_range(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MOST_SKIPPED", 30)
+    monkeypatch.setattr(lookup, "CUTS", 5)
+    keys = [*random.Random(2).sample(range(10_000), 1000), None, None]
+    df = spark.createDataFrame([(k, "kept") for k in keys], "k long, total string").select("k")
+    ordered = sorted(keys, key=lambda k: (k is not None, k or 0))
+    for page in (1, 2, 9, 50, 100, 101):
+        rows = lookup.paginate(df, "k", page, 10).collect()
+        assert [r.k for r in rows] == ordered[(page - 1) * 10:page * 10] and {(r.total, r.pages) for r in rows} == {(1002, 101)}
+    assert [tuple(r) for r in lookup.paginate(df, "k", 102, 10).collect()] == [(None, 1002, 102, 10, 101)]
+    part, skip = lookup._near(df, "k", 700, 10)
+    assert skip <= 30 and part.count() < 200
+    same = spark.range(200).selectExpr("1 AS k")
+    assert lookup.paginate(same, "k", 15, 10).count() == 10

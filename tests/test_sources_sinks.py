@@ -184,7 +184,7 @@ def test_partitioned_json_files_are_arrays(spark, scratch):
     ids = []
     for folder, _, names in os.walk(path):
         for name in names:
-            if name.startswith("part-"):
+            if name.startswith("part-") and not folder.endswith("/_values"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     records = json.load(fh)
                 assert {f"status=s{r['id'] % 3}" for r in records} == {os.path.basename(folder)}
@@ -243,3 +243,16 @@ def test_ingest_rejects_files_that_lack_columns(spark, scratch):
     clean = {r.order_id: (r.product, int(r.amount)) for r in spark.read.parquet(summary["output"]).collect()}
     assert clean["1"] == ("pen", 5) and clean["2"] == ("ink", 8) and "4" not in clean
     assert [tuple(r) for r in spark.read.parquet(summary["rejected"]).collect()] == [("c.csv", ["amount", "status"])]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json", "jsonl"])
+def test_any_partition_value_round_trips(spark, scratch, fmt):
+    values = [None, "", "a/b", "x" * 1000, "ủ " * 60, " a ", "~a", "1.0", "__HIVE_DEFAULT_PARTITION__", "a/b", "k=%41"]
+    df = spark.createDataFrame([(i, v, "text") for i, v in enumerate(values)], "id long, k string, value string")
+    sinks.write_partitioned(df.repartition(2), f"{scratch}/out", fmt, "k")
+    back = files.read_partitioned(spark, f"{scratch}/out", fmt, df.schema, "k")
+    assert sorted(map(tuple, back.collect())) == [(i, v, "text") for i, v in enumerate(values)]
+    dated = spark.sql("SELECT 1L AS id, DATE'2024-01-02' AS day UNION ALL SELECT 2L, NULL")
+    sinks.write_partitioned(dated, f"{scratch}/dated", fmt, "day")
+    again = files.read_partitioned(spark, f"{scratch}/dated", fmt, dated.schema, "day")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, dated.collect()))

@@ -85,3 +85,10 @@ def test_approximate_profile(spark):
     row = profile.profile_numeric(df, approximate=True).first()
     assert (row["count"], row["mean"], row["min"], row["max"]) == (101, 51.0, 1.0, 101.0)
     assert [abs(row[q] - v) <= 1 for q, v in (("q25", 26), ("q50", 51), ("q75", 76))] == [True] * 3
+
+
+def test_revenue_of_the_last_year_there_is(spark):
+    orders = _orders(spark, [(1, "a", "9999-12-31", "completed", 5), (2, "a", "9999-01-01", "completed", 7),
+                             (3, "a", "9998-12-31", "completed", 9), (4, "a", "9999-12-31", "pending", 9)])
+    assert [tuple(r) for r in reports.revenue_for_year(orders, 9999).orderBy("month").collect()] == [(1, 1, 7.0), (12, 1, 5.0)]
+    assert reports.revenue_for_year(orders, 12_000).collect() == []
