@@ -24,10 +24,13 @@ from orderlake.sources.tables import read_table
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 13
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def subword_counts(text: str) -> np.ndarray:
     """How often a text has the n-grams of each bucket: those of one to four characters,
     word edges included."""
@@ -63,7 +66,7 @@ class LanguageModel:
         Null texts and texts without a letter are ``und`` with score 0 and not accepted.  A
         model trained on nothing accepts every text that has a letter.
         """
-        if not text or not _LETTER.search(text):
+        if not text or not has_letter(text):
             return UNDETERMINED, 0.0, False
         if not self.languages:
             return UNDETERMINED, 0.0, True
@@ -190,7 +193,7 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
             for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"]):
                 middle = len(text) // 2
                 for part, piece in enumerate((text, text[middle:middle + 60])):
-                    if _LETTER.search(piece):
+                    if has_letter(piece):
                         counts = subword_counts(piece)
                         used = np.flatnonzero(counts)
                         rows.append((doc_id, part, lang, used.astype(np.int32), counts[used].astype(np.int32)))

@@ -249,6 +249,13 @@ def test_language_of_texts_without_letters_and_without_labels(spark, docs):
     assert got[0] == got[6] == ("und", 0.0, False) and got[12] == ("und", 0.0, True)
 
 
+@pytest.mark.parametrize("text", ["²", "½ 7_", "12 !?", "\u0300"])
+def test_numerals_and_marks_are_no_letters(text):
+    model = language_id.LanguageModel(["en"], np.ones((language_id.BUCKETS, 1)), np.zeros(1))
+    assert model.predict(text) == ("und", 0.0, False)
+    assert model.predict(text + "ủ")[0] == "en"
+
+
 def test_nearest_vectors(spark):
     random_ = np.random.default_rng(3)
     vectors = random_.normal(size=(400, 8))
