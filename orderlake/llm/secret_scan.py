@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import scratch_path
-from orderlake.llm.storage import small_batches, stored
+from orderlake.llm.storage import small_batches, spare_name, stored
 from orderlake.sources.tables import read_table
 
 #: Kinds in the order in which spans with the same start are listed: the pattern, the
@@ -96,8 +96,8 @@ def mask_secrets(docs: DataFrame, ledger_folder: str, mask: str = "[SECRET]") ->
                    .select("blob", "findings").dropDuplicates(["blob"]), "secrets-found")
 
     blob = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
-    joined = docs.join(found.select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings")),
-                       blob == F.col("_blob"), "left")
+    key, spans = spare_name(docs, "_blob"), spare_name(docs, "_findings")
+    joined = docs.join(found.select(F.col("blob").alias(key), F.col("findings").alias(spans)), blob == F.col(key), "left")
     text = docs["text"]
 
     def cover(done: Column, span: Column) -> Column:
@@ -108,7 +108,7 @@ def mask_secrets(docs: DataFrame, ledger_folder: str, mask: str = "[SECRET]") ->
                         F.greatest(done["at"], span["end"]).alias("at"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    masked = F.aggregate("_findings", start, cover,
+    masked = F.aggregate(spans, start, cover,
                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
     return joined.select(*[F.coalesce(masked, text).alias("text") if c == "text" else docs[c] for c in docs.columns])
 

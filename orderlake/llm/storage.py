@@ -38,6 +38,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as keep it apart from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_groups(batch: pd.DataFrame, column: str = "text",
                 characters: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The rows of a batch in consecutive groups of about so many characters, so that what

@@ -290,6 +290,17 @@ def test_stages_take_odd_and_empty_documents(spark, docs, stage):
         assert rows or table is not docs
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda f: f.__name__)
+def test_stages_keep_columns_named_like_their_own(spark, docs, stage):
+    names = ["_document", "_row", "_blob", "_findings", "blob", "keep_id", "n_shingles", "lang_pred", "ids"]
+    table = docs.union(docs.limit(1).withColumn("doc_id", F.lit(None))).withColumns({n: F.lit(f"own {n}") for n in names})
+    out = stage(spark, table, "")
+    assert out.count()
+    if stage is not corpus_pipeline.pack_sequences:
+        assert out.columns == table.columns
+        assert {tuple(r) for r in out.select(names).distinct().collect()} == {tuple(f"own {n}" for n in names)}
+
+
 def test_copies_with_repeated_and_missing_ids_go(spark):
     # Made-up documents: rows delivered twice, an id with two texts, and copies without an id.
     long = " ".join(f"w{i}" for i in range(100))
