@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import scratch_path
 from orderlake.llm import exact_dedup, language_id, near_dedup, packing, secret_scan
-from orderlake.llm.storage import stored
+from orderlake.llm.storage import spare_name, stored
 from orderlake.operators.ordering import global_row_number
 from orderlake.sources.tables import read_table
 
@@ -23,13 +23,18 @@ def _document(digest: Column) -> Column:
     return F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), digest)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """One row of each document, with its place by id in ``_row``; missing ids come last."""
-    named = docs.withColumn("_document", _document(F.hex(exact_dedup.text_digest("text"))))
-    order = [F.col("doc_id").asc_nulls_last(), "_document"]
-    places = global_row_number(named.select("doc_id", "_document").distinct(), order, name="_row")
-    return (named.join(places.select("_document", "_row"), "_document")
-            .dropDuplicates(["_document"]).drop("_document"))
+def _named(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the name of each document, and the column that holds it."""
+    name = spare_name(docs, "_document")
+    return docs.withColumn(name, _document(F.hex(exact_dedup.text_digest("text")))), name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """One row of each document with its place by id, and the column that holds it; missing ids come last."""
+    (named, name), place = _named(docs), spare_name(docs, "_row")
+    order = [F.col("doc_id").asc_nulls_last(), name]
+    places = global_row_number(named.select("doc_id", name).distinct(), order, name=place)
+    return named.join(places.select(name, place), name).dropDuplicates([name]).drop(name), place
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +46,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each text, one with the smallest id."""
     index = exact_dedup.open_index(spark, scratch_path(spark, "digest-index"))
+    named, name = _named(docs)
     kept = exact_dedup.add_documents(docs, index).where("kept").select(
-        _document(F.upper("text_sha256")).alias("_document")).distinct()
-    named = docs.withColumn("_document", _document(F.hex(exact_dedup.text_digest("text"))))
-    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
+        _document(F.upper("text_sha256")).alias(name)).distinct()
+    return named.join(kept, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,9 +60,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     if ids.where("doc_id IS NULL OR count > 1").isEmpty():
         return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(
             docs.columns)
-    numbered = stored(_numbered(docs), "numbered-documents")
-    kept = near_dedup.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).where("kept")
-    return numbered.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    numbered, place = _numbered(docs)
+    numbered = stored(numbered, "numbered-documents")
+    kept = near_dedup.near_duplicates(numbered.select(F.col(place).alias("doc_id"), "text")).where("kept")
+    return numbered.join(kept.select(F.col("doc_id").alias(place)), place, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
