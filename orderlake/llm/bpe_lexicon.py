@@ -17,7 +17,6 @@ import mmap
 import os
 import re
 import tempfile
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,9 +127,11 @@ class LexiconEncoder:
     #: Words remembered per worker before the memory is emptied; bounds it to about 100 MB.
     REMEMBERED = 300_000
 
-    def __init__(self, tokenizer_path: str, lexicon: bytes):
+    def __init__(self, tokenizer_path: str, lexicon: bytes | None = None):
         from tokenizers import Tokenizer
 
+        lexicon = WordTransducer.build({}) if lexicon is None else lexicon
+
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
@@ -202,33 +203,23 @@ class LexiconEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, np.uint32).tolist()))
 
 
-def compile_lexicon(docs: DataFrame, tokenizer_path: str, sample_docs: int = 2000,
-                    size: int = 50_000) -> bytes:
-    """Compile the ``size`` most frequent words of ``sample_docs`` documents.
-
-    The choice of words affects speed only, never ids, so a bounded sample will do.
-    """
-    encoder = LexiconEncoder(tokenizer_path, WordTransducer.build({}))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        worker = LexiconEncoder(tokenizer_path, WordTransducer.build({}))
-        for batch in batches:
-            words = Counter(w for text in batch["text"] for w in worker.words(text or ""))
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
+def compile_lexicon(docs: DataFrame, tokenizer_path: str, size: int = 50_000, longest: int = 40) -> bytes:
+    """Compile the ``size`` most frequent words of ``docs``, of at most ``longest`` letters.
 
-    counts = docs.select("text").limit(sample_docs).mapInPandas(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    words = [r.word for r in top.select("word").toLocalIterator()]
-    return WordTransducer.build({
-        w.encode(): encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words})
+    All texts count.  The choice of words affects speed only, never ids."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    top = (docs.select(F.explode(words).alias("word")).where(F.char_length("word") <= longest)
+           .groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
+    merge = LexiconEncoder(tokenizer_path).tokenizer.encode
+    return WordTransducer.build({row.word.encode(): merge(row.word, add_special_tokens=False).ids for row in top.collect()})
 
 
 _encoders: dict[str, LexiconEncoder] = {}
 
 
-def worker_encoder(tokenizer_path: str, lexicon: bytes) -> LexiconEncoder:
+def worker_encoder(tokenizer_path: str, lexicon: bytes | None = None) -> LexiconEncoder:
     """This worker's encoder for a lexicon, with the words it remembers from earlier tasks."""
-    key = hashlib.md5(lexicon).hexdigest() + tokenizer_path
+    key = hashlib.md5(lexicon or b"").hexdigest() + tokenizer_path
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = LexiconEncoder(tokenizer_path, lexicon)

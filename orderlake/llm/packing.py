@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.bpe_lexicon import compile_lexicon, default_tokenizer, worker_encoder
+from orderlake.llm.bpe_lexicon import default_tokenizer, worker_encoder
 from orderlake.llm.storage import stored, text_groups
 from orderlake.sources.tables import read_table
 
@@ -31,11 +31,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     """Pieces of at most ``capacity`` tokens: doc_id, start, length, ids_crc32, doc_tokens,
     ids (little-endian unsigned 32-bit).  Each document ends with ``end_id``, so a null or
     empty text has one token."""
-    lexicon = docs.sparkSession.sparkContext.broadcast(compile_lexicon(docs, tokenizer_path))
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(tokenizer_path, lexicon.value)
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
             for rows in text_groups(batch):
                 pieces = []

@@ -216,6 +216,14 @@ def test_encoding_and_packing_equal_the_tokenizer(docs, texts):
         {s: sum(n for _, n in p) for s, p in filled.items()}
 
 
+def test_lexicon_holds_the_words_frequent_in_all_documents(spark):
+    rows = [(i, f"only{'abcdefghij'[i % 10] * 3} rare{i}") for i in range(3000)] + [(9999, "Ủa " * 5000 + "x" * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").orderBy("doc_id")
+    lexicon = bpe_lexicon.WordTransducer(bpe_lexicon.compile_lexicon(docs, bpe_lexicon.default_tokenizer(), 12))
+    numbers = lexicon.numbers([w.encode() for w in ("ủa", "rare", "onlyaaa", "onlyjjj", "missing", "x" * 50)])
+    assert (numbers >= 0).tolist() == [True, True, True, True, False, False]
+
+
 def test_patterns_cover_the_demand_with_few_bins():
     pick = random.Random(2)
     demand = {s: pick.randint(0, 400) for s in range(1, 30)}
