@@ -12,6 +12,7 @@ decoder: the decoded text is the tokens joined by spaces.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import mmap
 import os
@@ -226,6 +227,13 @@ def worker_encoder(tokenizer_path: str, lexicon: bytes | None = None) -> Lexicon
     return _encoders[key]
 
 
+def forget_encoders() -> None:
+    """Drop this worker's encoders and, where the C library can, give their memory back to the system."""
+    _encoders.clear()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token ids and decoded text of every document: doc_id, ids (binary, little-endian
     unsigned 32-bit), decoded.  Null text counts as empty and has no ids."""

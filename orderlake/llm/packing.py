@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.bpe_lexicon import default_tokenizer, worker_encoder
+from orderlake.llm.bpe_lexicon import default_tokenizer, forget_encoders, worker_encoder
 from orderlake.llm.storage import stored, text_groups
 from orderlake.sources.tables import read_table
 
@@ -27,10 +27,13 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_token
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
-                 end_id: int = 2) -> DataFrame:
+                 end_id: int = 2, forget: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, start, length, ids_crc32, doc_tokens,
     ids (little-endian unsigned 32-bit).  Each document ends with ``end_id``, so a null or
-    empty text has one token."""
+    empty text has one token.
+
+    Workers remember the words they have met for their next tasks.  With ``forget`` they
+    drop them after each task, for jobs that go on to other work in the same memory."""
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,6 +49,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
                         pieces.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens, piece))
                 frame = pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")])
                 yield frame.astype({"doc_id": "Int64"})
+        if forget:
+            forget_encoders()
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
 
