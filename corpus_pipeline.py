@@ -78,7 +78,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Token ids stay out of the shuffles; ``packing.token_pieces`` gives them again.
     """
-    pieces = packing.token_pieces(docs, packing.default_tokenizer()).drop("ids")
+    pieces = packing.token_pieces(docs, packing.default_tokenizer(), forget=True).drop("ids")
     return packing.pack(stored(pieces, "token-pieces"))
 
 
