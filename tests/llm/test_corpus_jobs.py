@@ -127,6 +127,23 @@ def test_repeated_windows_equal_brute_force(docs, texts):
         assert r.text.encode() == b" ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+def test_the_sketch_grows_with_the_corpus(spark):
+    """Sketches of 256 cells still sort out most unique windows of 60,000 words, and results stay the same."""
+    pick = random.Random(9)
+    texts = [" ".join(f"w{pick.getrandbits(40)}" for _ in range(300)) for _ in range(200)]
+    texts += [texts[0], "new " + texts[1][:2000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5, "doc_id")
+    keyed = docs.withColumnRenamed("doc_id", "doc_key")
+    found = {(r.doc_key, r.run) for r in repeated_text.maybe_repeated(keyed, cell_bits=8).collect()}
+    every = {(i, int(run)) for i, text in enumerate(texts) for run in repeated_text._stand_ins(
+        repeated_text.word_hashes(text.encode()), 35)[1].view(np.int64)}
+    unique = {(i, run) for i, run in every if 1 < i < 200}
+    assert found <= every and len(found & unique) < len(unique) / 20
+    small, usual = ([tuple(r) for r in repeated_text.remove_repeats(docs, **bits).orderBy("doc_id").collect()]
+                    for bits in ({"cell_bits": 8}, {}))
+    assert small == usual and {r[0] for r in usual if r[2]} == {0, 1, 200, 201}
+
+
 def test_secrets_scanned_once_and_masked(spark, docs, texts, scratch):
     found = {r.doc_id: [tuple(x) for x in r.findings] for r in secret_scan.scan_texts(docs, scratch + "/a").collect()}
     assert found[45] == [("assign", 0, 27)] and len(found) == len(texts)
