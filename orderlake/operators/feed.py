@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import parse_money
+from orderlake.operators import cleaning
 from orderlake.operators.ordering import exact_quantiles
 
 # Feed customer ids of the short form: C and exactly three ASCII digits.
@@ -84,3 +87,30 @@ def feed_monthly_revenue(clean: DataFrame) -> DataFrame:
             .groupBy(F.trunc(F.col("date").cast("date"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("amount").cast("decimal(25,2)").alias("revenue")))
+
+
+def without_files(raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Feed rows that don't come from a ``withdrawn`` file (source_file)."""
+    return raw.join(withdrawn, "source_file", "left_anti").select(raw.columns)
+
+
+def withdrawn_orders(raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """``order_id, outcome, source_file, row_no``: clean orders whose row came from a ``withdrawn`` file, and
+    the feed row that stands now; orders without another valid row are 'removed'.
+
+    Both rows are found by partial aggregates, so an order id on very many rows is no hot key.
+    """
+    rows = cleaning.clean_before_dedupe(raw).select("order_id", "source_file", "row_no").join(
+        withdrawn.distinct().withColumn("_gone", F.lit(True)), "source_file", "left")
+    row = F.struct("source_file", "row_no", "_gone")
+    orders = rows.groupBy("order_id").agg(F.max(row).alias("_last"), F.max(F.when(F.col("_gone").isNull(), row)).alias("_next"))
+    return orders.where("_last._gone").select(
+        "order_id", F.when(F.col("_next").isNull(), "removed").otherwise("replaced").alias("outcome"),
+        "_next.source_file", "_next.row_no")
+
+
+def withdraw_files(clean: DataFrame, remaining: DataFrame, affected: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The clean order table after the changes of ``withdrawn_orders``.  Affected orders alone are built
+    again, from the ``remaining`` feed rows."""
+    again = cleaning.finish_clean(cleaning.clean_before_dedupe(remaining).join(affected, "order_id", "left_semi"), now)
+    return clean.join(affected, "order_id", "left_anti").select(clean.columns).unionByName(again)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import frozen
 from orderlake.operators.changes import classify_status_events, product_price_history
-from orderlake.operators.ordering import value_in_force
+from orderlake.operators.ordering import ordered_prefix, value_in_force
 
 OPEN_STATUSES = ("pending", "processing")
 
@@ -115,3 +115,28 @@ def revenue_restatements(orders: DataFrame, events: DataFrame) -> DataFrame:
     return (states.where(F.col("_now") != F.col("_before")).groupBy("batch_no", "month")
             .agg(F.count_if("_now").alias("orders_added"), F.count_if(~F.col("_now")).alias("orders_removed"),
                  F.sum(F.col("total_amount") * sign).cast("decimal(25,2)").alias("revenue_change")))
+
+
+def allocate_order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``order_id, item_id, product_id, revenue``: each completed order's total spread over its items by
+    their price after discount, so that revenue by product adds up to that by month.
+
+    Items of an order without any price share equally.  An order without items keeps its total in one
+    row without item.  An item's revenue is the difference between the totals, each rounded
+    down to hundredths, due up to and before it, so an order's items always sum to its total.
+    """
+    price = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (F.lit(100) - F.col("discount_pct"))
+             * F.lit(10_000)).cast("decimal(38,0)")
+    lines = (orders.where(F.col("status") == "completed").select("order_id", "total_amount").join(items, "order_id", "left")
+             .select("order_id", "total_amount", "item_id", "product_id",
+                     F.greatest(F.coalesce(price, F.lit(0)), F.lit(0)).cast("decimal(38,0)").alias("_weight")))
+    sums = lines.groupBy("order_id").agg(F.sum("_weight").alias("_sum"), F.count(F.lit(1)).alias("_lines"))
+    free = F.col("_sum") == 0
+    weighed = lines.join(sums, "order_id").withColumns({
+        "_weight": F.when(free, F.lit(1)).otherwise(F.col("_weight")).cast("decimal(38,0)"),
+        "_sum": F.when(free, F.col("_lines")).otherwise(F.col("_sum")).cast("decimal(38,0)")})
+    placed = ordered_prefix(weighed, ["order_id", "item_id", "product_id", "_weight"], {"_due": F.col("_weight")}, ["order_id"])
+    cents = placed.withColumn("_cents", (F.col("total_amount") * 100).cast("decimal(17,0)"))
+    return cents.select("order_id", "item_id", "product_id", F.expr(
+        "cast(((_cents * cast(_due_before + _weight AS decimal(38,0))) div _sum"
+        " - (_cents * cast(_due_before AS decimal(38,0))) div _sum) * 0.01BD AS decimal(15,2))").alias("revenue"))

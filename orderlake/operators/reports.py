@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.config import frozen
 from orderlake.operators.common import completed, with_scalars
 from orderlake.operators.ordering import rank_with_running_total
 
@@ -207,3 +208,29 @@ def monthly_revenue_view(spark, orders_path: str, name: str = "v_monthly_revenue
                CAST(revenue - lag(revenue) OVER (ORDER BY month) AS DECIMAL(25,2)) AS mom_change
         FROM monthly""")
     return spark.table(name)
+
+
+def products_bought_together(items: DataFrame, orders: DataFrame, products: DataFrame,
+                             statuses=("completed", "processing"), block: int = 1000) -> DataFrame:
+    """Pairs of products held by one order: orders with both and with each, and ``lift``, how many times more
+    often they meet than by chance.
+
+    The products of an order are dealt into blocks of about ``block``, and every two blocks meet in
+    a group of their own, so an order of very many products is spread over many tasks.
+    """
+    open_orders = orders.where(F.col("status").isin(list(statuses))).select("order_id")
+    held = frozen(items.select("order_id", "product_id").join(open_orders, "order_id", "left_semi")
+                  .join(products.select("product_id"), "product_id", "left_semi").distinct())
+    sizes = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = held.join(sizes, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = dealt.select("order_id", F.col("own").alias("i"), every.alias("j"), F.col("product_id").alias("product_a"))
+    second = dealt.select("order_id", every.alias("i"), F.col("own").alias("j"), F.col("product_id").alias("product_b"))
+    pairs = (first.join(second, ["order_id", "i", "j"]).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    counts, n = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), sizes.count()
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")),
+                           f"product_{side}")
+    lift = (F.col("orders_both") * F.lit(n)).cast("double") / (F.col("orders_a") * F.col("orders_b")).cast("double")
+    return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))

@@ -6,10 +6,13 @@ so extraction needs no shuffle; line numbers are array positions.
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from orderlake.config import frozen
 from orderlake.functions.html import page_lines
@@ -111,3 +114,49 @@ def write_crawl_outputs(report: DataFrame, path: str) -> str:
     (report.select("page_id", F.concat(header, F.lit("\n"), F.col("text")).alias("value"))
      .write.mode("overwrite").partitionBy("page_id").text(path))
     return path
+
+
+@F.pandas_udf(StringType())
+def _composed_lower(lines: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC, then in lower case; Spark has no function for the former."""
+    return lines.map(lambda line: unicodedata.normalize("NFC", line).lower(), na_action="ignore")
+
+
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """Of each url the last page fetched with code 200, by fetched_at and page_id."""
+    last = fetched_ok(pages).groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_last"))
+    return pages.join(last.select("_last.page_id"), "page_id", "left_semi")
+
+
+def index_words(pages: DataFrame) -> DataFrame:
+    """``word, page_id, url, occurrences, line_nos``: how often, and on which lines, the current text of each
+    url has a word.
+
+    Words are runs of letters, combining marks and digits.  Case and the composition of accents
+    don't matter; accents do.
+    """
+    current = latest_fetches(pages)
+    words = F.explode(F.regexp_extract_all(_composed_lower("line"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)))
+    found = (extract_page_text(current).select("page_id", "line_no", words.alias("word"))
+             .groupBy("word", "page_id").agg(F.count(F.lit(1)).alias("occurrences"),
+                                             F.sort_array(F.collect_set("line_no")).alias("line_nos")))
+    return found.join(current.select("page_id", "url"), "page_id").select(
+        "word", "page_id", "url", "occurrences", "line_nos")
+
+
+def write_word_index(index: DataFrame, path: str) -> str:
+    """Write an index of ``index_words`` in the order of its words, so that the statistics in the files
+    let a search skip all others; a very common word spreads over several files."""
+    order = ["word", "page_id"]
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    return path
+
+
+def find_pages(index: DataFrame, text: str) -> DataFrame:
+    """``page_id, url, occurrences`` of the indexed pages that have every word of ``text``."""
+    folded = unicodedata.normalize("NFC", text).lower()
+    marked = "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in folded)
+    words = sorted(set(marked.split()))
+    return (index.where(F.col("word").isin(words)).groupBy("page_id", "url")
+            .agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("_words"))
+            .where(F.col("_words") == len(words)).drop("_words"))

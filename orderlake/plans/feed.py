@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.config import scratch_path
+from orderlake.config import frozen, scratch_path
 from orderlake.operators import cleaning, feed, profile
 from orderlake.plans.etl import preview_clean, run_etl_frame
-from orderlake.sinks.files import write_partitioned, write_report
+from orderlake.sinks.files import write_parquet, write_partitioned, write_report
 from orderlake.sources.files import read_partitioned
 from orderlake.sources.tables import read_table
 
@@ -38,6 +38,25 @@ def clean_order_files(spark: SparkSession, folder: str, now: datetime | None = N
         else clean_feed(spark, folder, now)
 
 
+def withdraw_feed_files(spark: SparkSession, folder: str, files: Column | None = None,
+                        clean: DataFrame | None = None, withdrawn_path: str | None = None) -> DataFrame:
+    """Take bad feed files out of the clean order table; one row per order whose row came from one.
+
+    ``files`` selects them by source_file, by default those of 2024.  Writes the next version of the
+    table ``clean`` (by default that of the whole feed) and adds the files to the list at
+    ``withdrawn_path``, whose files later runs leave out with ``feed.without_files``.
+    """
+    raw, root = raw_feed(spark, folder), scratch_path(spark, "withdrawn-files")
+    chosen = F.col("source_file").startswith("orders_2024") if files is None else files
+    listed = withdrawn_path or f"{root}/files"
+    raw.where(chosen).select("source_file").distinct().write.mode("append").parquet(listed)
+    withdrawn = spark.read.parquet(listed).distinct()
+    affected = frozen(feed.withdrawn_orders(raw, withdrawn))
+    clean = clean_feed(spark, folder) if clean is None else clean
+    write_parquet(feed.withdraw_files(clean, feed.without_files(raw, withdrawn), affected), f"{root}/orders")
+    return affected
+
+
 def preview_clean_orders(spark: SparkSession, folder: str,
                          now: datetime | None = None) -> DataFrame:
     """Dry run: the first five clean rows in input order; nothing is written."""

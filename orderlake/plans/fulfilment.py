@@ -29,3 +29,8 @@ def plan_order_shipping(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of published monthly revenue by the week in which status events arrived."""
     return fulfilment.revenue_restatements(*read_tables(spark, folder, "shop_orders", "order_updates"))
+
+
+def allocate_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every completed order's total spread over its items."""
+    return fulfilment.allocate_order_revenue(*read_tables(spark, folder, "shop_orders", "order_items"))

@@ -218,6 +218,11 @@ FROM a
 """
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than by chance."""
+    return reports.products_bought_together(*(read_table(spark, folder, t) for t in ("order_items", "shop_orders", "products")))
+
+
 def unordered_products(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog products that no order item refers to."""
     return reports.unordered_products(read_table(spark, folder, "products"),

@@ -56,6 +56,12 @@ def crawl_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.crawl_changes(pages(spark, folder))
 
 
+def index_crawled_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a full-text index of the current text of all crawled pages and read it back."""
+    path = ops.write_word_index(ops.index_words(pages(spark, folder)), scratch_path(spark, "word-index"))
+    return spark.read.parquet(path)
+
+
 # --- DuckDB statements of the same results ---------------------------------------
 
 PAGE_LINES_CTE = r"""
