@@ -90,14 +90,15 @@ def _best(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame({"query_id": own[at], "vec_id": ids[to], "score": score})
 
 
-def nearest(rows: DataFrame, is_query, k: int = 5, centroids: int = 16, share: float = 0.75,
+def nearest(rows: DataFrame, is_query, k: int = 5, centroids: int | None = None, share: float = 0.75,
             sample_rows: int = 10_000) -> DataFrame:
     """The ``k`` nearest of ``rows`` (vec_id, embedding) to each row that ``is_query`` selects.
 
     Returns query_id, rank (from 1), vec_id, score (cosine); ties go to the smaller vec_id.
     A query never finds its own id.  ``share`` of all entries is visited for each query:
-    more finds more of the true neighbours.  The centroids are fitted on at most
-    ``sample_rows`` vectors; every vector is indexed.  Vectors of another length than
+    more finds more of the true neighbours.  Each half has ``centroids`` of them, by default the
+    fourth root of the number of vectors (16 at least), so cells grow both in number and in
+    size.  They are fitted on at most ``sample_rows`` vectors; every vector is indexed.  Vectors of another length than
     most take no part.
     """
     spark = rows.sparkSession
@@ -107,6 +108,7 @@ def nearest(rows: DataFrame, is_query, k: int = 5, centroids: int = 16, share: f
     if usual is None:
         return spark.createDataFrame([], result)
     vectors = vectors.where(F.size("embedding") == usual["n"])
+    centroids = centroids or max(16, round(usual["count"] ** 0.25))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toPandas()
     points, half = _scaled(np.stack(sample["embedding"])), usual["n"] // 2
     books = _centroids(points[:, :half], centroids), _centroids(points[:, half:], centroids)

@@ -157,6 +157,29 @@ def test_secrets_scanned_once_and_masked(spark, docs, texts, scratch):
     assert masked[48] == "key [SECRET] [SECRET]" and masked[0] is None and masked[18] == texts[18]
 
 
+def _plain_secrets(text):
+    """Secrets by the plain patterns, each match judged by its length afterwards."""
+    found = []
+    for rank, (kind, pattern, group, least) in enumerate([
+            ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+            ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]):
+        found += [(m.start(), rank, kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_secrets_equal_the_plain_patterns():
+    """Random texts of made-up fragments that start, end, nest or nearly make a secret."""
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", '"', "'", " ", "  ", "\t", "\n", ":", "=", "==", "AKIA",
+             "AKI", "ABCDEFGH", "0123456789", "abcdef", "abcdef0123", "x", "-", "/", ".", "é", "ſ", "K", "😀", "tokens", "12345", "123456"]
+    pick, hits = random.Random(11), Counter()
+    for _ in range(20_000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 14)))
+        found = secret_scan.find_secrets(text)
+        assert found == _plain_secrets(text), text
+        hits.update(kind for kind, _, _ in found)
+    assert min(hits[kind] for kind in ("assign", "access", "hex")) > 50
+
+
 def test_page_text_drops_site_parts_and_templates(spark):
     body = "<article><header><h1>Title &amp; more</h1></header><p>First\n <b>part</b><br>here<p>Second &lt;p&gt;" \
            "<div class='site-comments'>made-up comment</div><script>var a='</p>'</script></article>"
@@ -298,6 +321,20 @@ def test_nearest_vectors(spark):
         assert found == [(i, -s) for s, i in sorted(scores)[:5]]
 
 
+def test_default_search_finds_nine_in_ten_neighbours(spark, sf001):
+    """Against all pairs, over a whole table and with the default share of entries visited."""
+    rows = vector_search.usable_vectors(spark.read.parquet(os.path.join(sf001, "embeddings.parquet"))).toPandas()
+    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    found = {(r.query_id, r.vec_id) for r in vector_search.search_embeddings(spark, sf001).collect()}
+    best = set()
+    for at in np.flatnonzero(ids % 50 == 0):
+        scores = unit @ unit[at]
+        scores[at] = -2
+        best |= {(ids[at], ids[i]) for i in np.lexsort((ids, -scores))[:5]}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
+
+
 def test_small_tables_give_every_neighbour(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(6, 8)))]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
