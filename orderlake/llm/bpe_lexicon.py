@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.storage import text_groups
+from orderlake.llm.storage import stored, text_groups
 from orderlake.sources.tables import read_table
 
 #: Latin letters and digits as they are after lower-casing.
@@ -205,12 +205,21 @@ class LexiconEncoder:
 
 
 def compile_lexicon(docs: DataFrame, tokenizer_path: str, size: int = 50_000, longest: int = 40) -> bytes:
-    """Compile the ``size`` most frequent words of ``docs``, of at most ``longest`` letters.
+    """Compile the most frequent words of ``docs``, of at most ``longest`` letters.
 
-    All texts count.  The choice of words affects speed only, never ids."""
+    All texts count.  Words are graded by their count in steps of a twelfth, and the upper grades that hold at
+    most ``size`` words together are taken, so nothing else reaches the driver however many words
+    there are.  The choice of words affects speed only, never ids."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    top = (docs.select(F.explode(words).alias("word")).where(F.char_length("word") <= longest)
-           .groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
+    counts = stored(docs.select(F.explode(words).alias("word")).where(F.char_length("word") <= longest).groupBy("word")
+                    .agg(F.count(F.lit(1)).alias("n")).withColumn("grade", F.floor(F.log2("n") * 9)), "word-counts")
+    least, taken = float("inf"), 0
+    for grade, n in sorted(map(tuple, counts.groupBy("grade").count().collect()), reverse=True):  # some hundred grades
+        taken += n
+        if taken > size:
+            break
+        least = grade
+    top = counts.where(F.col("grade") >= least)
     merge = LexiconEncoder(tokenizer_path).tokenizer.encode
     return WordTransducer.build({row.word.encode(): merge(row.word, add_special_tokens=False).ids for row in top.collect()})
 
