@@ -256,3 +256,11 @@ def test_any_partition_value_round_trips(spark, scratch, fmt):
     sinks.write_partitioned(dated, f"{scratch}/dated", fmt, "day")
     again = files.read_partitioned(spark, f"{scratch}/dated", fmt, dated.schema, "day")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, dated.collect()))
+
+
+def test_a_large_partition_is_written_as_several_json_documents(spark, scratch):
+    rows = 2 * sinks.DOCUMENT_RECORDS + 1
+    path = sinks.write_json(spark.range(rows).coalesce(1), f"{scratch}/numbers")
+    documents = [json.loads(r.value) for r in spark.read.text(path, wholetext=True).collect()]
+    assert sorted(map(len, documents)) == [1, sinks.DOCUMENT_RECORDS, sinks.DOCUMENT_RECORDS]
+    assert sorted(r["id"] for d in documents for r in d) == list(range(rows))
