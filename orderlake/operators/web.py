@@ -18,6 +18,7 @@ from orderlake.config import frozen
 from orderlake.functions.html import page_lines
 from orderlake.functions.text import host_of
 from orderlake.operators.ordering import global_row_number
+from orderlake.sinks.files import write_texts
 
 
 def fetched_ok(pages: DataFrame) -> DataFrame:
@@ -111,9 +112,7 @@ def write_crawl_outputs(report: DataFrame, path: str) -> str:
                          F.concat(F.lit("Keyword: "), F.coalesce(F.col("keyword"), F.lit(""))),
                          F.concat(F.lit("Crawled at: "), F.col("crawled_at").cast("string")),
                          F.lit(""))
-    (report.select("page_id", F.concat(header, F.lit("\n"), F.col("text")).alias("value"))
-     .write.mode("overwrite").partitionBy("page_id").text(path))
-    return path
+    return write_texts(report.select("page_id", F.concat(header, F.lit("\n"), F.col("text")).alias("value")), path, "page_id")
 
 
 @F.pandas_udf(StringType())

@@ -264,3 +264,14 @@ def test_a_large_partition_is_written_as_several_json_documents(spark, scratch):
     documents = [json.loads(r.value) for r in spark.read.text(path, wholetext=True).collect()]
     assert sorted(map(len, documents)) == [1, sinks.DOCUMENT_RECORDS, sinks.DOCUMENT_RECORDS]
     assert sorted(r["id"] for d in documents for r in d) == list(range(rows))
+
+
+def test_texts_are_written_one_per_row_by_the_tasks(spark, scratch):
+    rows = [("a/b", "ủ\r\nx"), ("c", None), ("d", "1"), ("d", "2"), (None, "n")]
+    df = spark.createDataFrame(rows, "k string, value string")
+    sinks.write_texts(df, f"{scratch}/texts", "k")
+    sinks.write_texts(df.where("k <> 'c' OR k IS NULL"), f"{scratch}/texts", "k")
+    found = spark.read.text(f"{scratch}/texts", wholetext=True)
+    assert sorted((r.k or "", r.value) for r in found.collect()) == [
+        ("", "n\n"), ("a/b", "ủ\r\nx\n"), ("d", "1\n"), ("d", "2\n")]
+    assert sorted(os.listdir(f"{scratch}/texts/k=d")) == ["part-00000.txt", "part-00001.txt"]
