@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from orderlake.operators import cleaning
 from orderlake.schemas import RAW_FEED_SCHEMA
+from orderlake.sources.streams import files_in_batch
 
 FEED_POSITION = ("source_file", "row_no")
 
@@ -28,11 +29,12 @@ RAW_FEED_RECORD_SCHEMA = T.StructType(
 
 def start_incremental_clean(spark: SparkSession, in_dir: str, sink_dir: str, checkpoint: str,
                             schema: T.StructType = RAW_FEED_RECORD_SCHEMA,
-                            files_per_batch: int = 4, fmt: str = "parquet",
+                            files_per_batch: int | None = None, fmt: str = "parquet",
                             order_by: Sequence[str] = FEED_POSITION):
-    """Start the stream; it stops by itself once every file present has been consumed."""
+    """Start the stream; it stops by itself once every file present has been consumed.  A batch has
+    at most ``files_per_batch`` files, by default as many as :func:`files_in_batch` finds fit."""
     stream = (spark.readStream.schema(schema).format(fmt)
-              .option("maxFilesPerTrigger", files_per_batch).load(in_dir))
+              .option("maxFilesPerTrigger", files_per_batch or files_in_batch(spark, in_dir)).load(in_dir))
     valid = cleaning.clean_before_dedupe(stream, list(order_by))
     return (valid.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start(sink_dir))
@@ -40,7 +42,7 @@ def start_incremental_clean(spark: SparkSession, in_dir: str, sink_dir: str, che
 
 def run_incremental_clean(spark: SparkSession, in_dir: str, sink_dir: str, checkpoint: str,
                           schema: T.StructType = RAW_FEED_RECORD_SCHEMA,
-                          files_per_batch: int = 4, fmt: str = "parquet") -> int:
+                          files_per_batch: int | None = None, fmt: str = "parquet") -> int:
     """Consume all files present, then return the number of micro-batches run."""
     query = start_incremental_clean(spark, in_dir, sink_dir, checkpoint, schema,
                                     files_per_batch, fmt)
