@@ -2,6 +2,8 @@
 
 URLs are spread over tasks by host plus a small salt, so one busy host gets a
 bounded number of parallel fetchers and no task holds a host's whole list.
+URLs without a host, such as local files, have no server to spare and are
+spread over all tasks.
 The transport and the sleep are injected: a transport is a callable
 ``(url, connect_timeout, total_timeout) -> (status_code, body_text, error)``.
 """
@@ -88,8 +90,9 @@ def fetch_pages(urls: DataFrame, transport: Callable = urllib_transport, retries
     Persist the result before using it twice: a recomputation would fetch again.
     """
     n = max(1, urls.sparkSession.sparkContext.defaultParallelism)
+    host, salt = host_of(F.col("url")), F.xxhash64("url")
     spread = urls.select("url").repartition(
-        n, host_of(F.col("url")), F.pmod(F.xxhash64("url"), F.lit(per_host)))
+        n, host, F.when(host == "", salt).otherwise(F.pmod(salt, F.lit(per_host))))
     return spread.mapInPandas(
         _fetch_partition(transport, retries, sleep, connect_timeout, total_timeout),
         FETCH_SCHEMA)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark import TaskContext
+
 from orderlake.sources import web
 
 
@@ -52,6 +54,17 @@ def test_fetch_json_parses_and_reports_errors(spark, scratch):
     assert rows["file://" + scratch + "/x.json"].error is not None
 
 
+def _telling_tasks():
+    """A transport whose made-up answers tell which task fetched them."""
+    return lambda url, connect, total: (200, '{"task": %d}' % TaskContext.get().partitionId(), None)
+
+
+def test_files_without_a_host_are_fetched_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    urls = spark.range(400).selectExpr("concat('file:///pages/', id) AS url")
+    assert web.fetch_json(urls, "task int", _telling_tasks()).select("data.task").distinct().count() == 16
+
+
 def test_a_slow_body_stops_at_the_time_limit():
     class Slow:  # sends one byte at a time for ever; each takes a second of the made-up clock
         now = 0.0
