@@ -65,6 +65,15 @@ def test_files_without_a_host_are_fetched_by_all_tasks(spark, monkeypatch):
     assert web.fetch_json(urls, "task int", _telling_tasks()).select("data.task").distinct().count() == 16
 
 
+def test_only_urls_with_a_host_are_kept_to_a_few_fetchers(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    tasks = {}
+    for start in ("file:///pages/", "https://shop.example/"):
+        urls = spark.range(400).selectExpr(f"concat('{start}', id) AS url")
+        tasks[start] = web.fetch_pages(urls, _telling_tasks(), per_host=3).select("html").distinct().count()
+    assert tasks["file:///pages/"] == 16 and 1 <= tasks["https://shop.example/"] <= 3
+
+
 def test_a_slow_body_stops_at_the_time_limit():
     class Slow:  # sends one byte at a time for ever; each takes a second of the made-up clock
         now = 0.0
