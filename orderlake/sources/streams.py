@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import FEED_COLUMNS
-from orderlake.sources.files import extension, fs_and_path, read_csv
+from orderlake.sources.files import extension, fs_and_path, grouped_listing, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,10 @@ def read_csv_incremental(spark: SparkSession, folder: str, table: str, checkpoin
 
     stream = spark.readStream.format("binaryFile").schema(BINARY_FILES).option(
         "maxFilesPerTrigger", files_per_batch or files_in_batch(spark, folder)).load(folder).select("path")
-    query = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True).start()
-    query.awaitTermination()
+    with grouped_listing(spark):
+        query = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(
+            availableNow=True).start()
+        query.awaitTermination()
     return len(done)
 
 

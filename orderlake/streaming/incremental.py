@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from orderlake.operators import cleaning
 from orderlake.schemas import RAW_FEED_SCHEMA
+from orderlake.sources.files import grouped_listing
 from orderlake.sources.streams import files_in_batch
 
 FEED_POSITION = ("source_file", "row_no")
@@ -44,9 +45,10 @@ def run_incremental_clean(spark: SparkSession, in_dir: str, sink_dir: str, check
                           schema: T.StructType = RAW_FEED_RECORD_SCHEMA,
                           files_per_batch: int | None = None, fmt: str = "parquet") -> int:
     """Consume all files present, then return the number of micro-batches run."""
-    query = start_incremental_clean(spark, in_dir, sink_dir, checkpoint, schema,
-                                    files_per_batch, fmt)
-    query.awaitTermination()
+    with grouped_listing(spark):
+        query = start_incremental_clean(spark, in_dir, sink_dir, checkpoint, schema,
+                                        files_per_batch, fmt)
+        query.awaitTermination()
     return len(query.recentProgress)
 
 

@@ -275,3 +275,18 @@ def test_texts_are_written_one_per_row_by_the_tasks(spark, scratch):
     assert sorted((r.k or "", r.value) for r in found.collect()) == [
         ("", "n\n"), ("a/b", "ủ\r\nx\n"), ("d", "1\n"), ("d", "2\n")]
     assert sorted(os.listdir(f"{scratch}/texts/k=d")) == ["part-00000.txt", "part-00001.txt"]
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
+    for i in range(80):
+        _write(f"{scratch}/f{i}.csv", f"order_id,status\n{i},new\n")
+    context = spark.sparkContext
+    context.setJobGroup("many-files", "read many small files")
+    try:
+        rows = files.read_csv(spark, [f"{scratch}/f{i}.csv" for i in range(80)]).collect()
+    finally:
+        context.setJobGroup("", "")
+    assert sorted((r.file_name, r.line_no, r.order_id) for r in rows) == sorted((f"f{i}.csv", 2, str(i)) for i in range(80))
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
