@@ -161,7 +161,10 @@ def product_performance(items: DataFrame, products: DataFrame, orders: DataFrame
     Items are reduced to one row per product before the catalog is joined.
     """
     open_orders = orders.where(F.col("status").isin(list(statuses))).select("order_id")
-    lines = items.join(open_orders, "order_id", "inner")
+    # An order counts at the first of its lines for a product.  Lines are sorted for that, which takes far less
+    # memory than a distinct count: that holds the sums of every order and product in a hash table.
+    same = Window.partitionBy("order_id", "product_id").orderBy("product_id")
+    lines = items.join(open_orders, "order_id", "inner").withColumn("_line", F.row_number().over(same))
     qty = F.col("quantity").cast("decimal(10,0)")
     gross_line = qty * F.col("unit_price")
     net_line = gross_line * (F.lit(100) - F.col("discount_pct")) / F.lit(100)
@@ -169,7 +172,7 @@ def product_performance(items: DataFrame, products: DataFrame, orders: DataFrame
         F.sum("quantity").cast("long").alias("total_sold"),
         F.sum(net_line).cast("decimal(38,6)").alias("net_revenue"),
         (F.sum("discount_pct") / F.count(F.lit(1))).cast("double").alias("avg_discount"),
-        F.count_distinct("order_id").alias("order_count"),
+        F.count_if(F.col("_line") == 1).alias("order_count"),
         F.sum(gross_line).alias("_gross"))
     catalog = products.select("product_id", "product_name", "category")
     joined = per_product.join(catalog, "product_id", "inner")

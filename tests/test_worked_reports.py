@@ -45,6 +45,17 @@ def test_product_performance(spark):
     assert found == {"pen": (3, Decimal(280), 5.0, 1, 1), "ink": (3, Decimal(150), 50.0, 1, 1), "cup": (1, Decimal(7), 0.0, 1, 1)}
 
 
+def test_product_performance_holds_no_table_of_all_orders_and_products(spark):
+    orders = _orders(spark, [(1, "a", "2024-01-01", "completed", 1)])
+    items = spark.createDataFrame([(1, 1, 1, Decimal(1), Decimal(0))], "order_id long, product_id long, quantity int, "
+                                  "unit_price decimal(15,2), discount_pct decimal(5,2)")
+    products = spark.createDataFrame([(1, "pen", "office")], "product_id long, product_name string, category string")
+    plan = reports.product_performance(items, products, orders)._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    assert keys and not any("order_id" in k for k in keys)
+
+
+
 def test_top_orders(spark):
     customers = spark.createDataFrame([("a", "Ann"), ("b", "Bob")], "customer_id string, full_name string")
     orders = _orders(spark, [
