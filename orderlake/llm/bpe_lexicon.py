@@ -190,10 +190,14 @@ class LexiconEncoder:
                 own += [self.words(text[at:match.start()]), self.special[match[0]]]
                 at = match.end()
             parts.append([*own, self.words(text[at:])])
-        met = set().union(*(x for own in parts for x in own if isinstance(x, list)))
-        if len(self.known) + len(met) > self.REMEMBERED:
+        words = [x for own in parts for x in own if isinstance(x, list)]
+        new: set[str] = set()
+        for own in words:  # a set for each text is much faster than one large set of all words
+            new.update(set(own).difference(self.known))
+        if len(self.known) + len(new) > self.REMEMBERED:
             self.known.clear()
-        if new := met - self.known.keys():
+            new = set().union(*words)
+        if new:
             self._learn(list(new))
         ids = self.known.__getitem__
         return [b"".join(x if isinstance(x, bytes) else b"".join(map(ids, x)) for x in own)

@@ -389,3 +389,13 @@ def test_operators_take_empty_tables(spark, docs, scratch):
                    bpe_lexicon.encode_texts(none, bpe_lexicon.default_tokenizer()), warc.read_archive(spark, scratch + "/empty"),
                    secret_scan.scan_texts(none, scratch + "/none"), vector_search.nearest(vectors, F.lit(True))):
         assert result.count() == 0
+
+
+def test_known_words_are_not_learnt_again_when_the_memory_is_nearly_full():
+    encoder, learnt = bpe_lexicon.LexiconEncoder(bpe_lexicon.default_tokenizer()), []
+    encoder.REMEMBERED, learn = 4, encoder._learn
+    encoder._learn = lambda words: (learnt.append(sorted(words)), learn(words))
+    ids = encoder.encode(["red green blue"])
+    assert encoder.encode(["red green blue"]) == ids and learnt == [["blue", "green", "red"]]
+    encoder.encode(["blue pink grey"])  # too many for the memory, which starts anew
+    assert learnt[1:] == [["blue", "grey", "pink"]] and set(encoder.known) == {"blue", "grey", "pink"}
