@@ -290,3 +290,24 @@ def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
+
+
+def test_lines_without_quotes_read_as_the_parser_reads_them(spark, scratch):
+    # Made-up fields: white space, control characters, backslashes and empty values, in rows of every length.
+    odd = ["", " ", "\t", " a ", "\\", "x\ry", "#", "'", "ủ", "\0", "a\0", "\\,"]
+    lines = [",".join(odd[(i * k + k) % len(odd)] for k in range(1 + i % 5)) for i in range(60)]
+    path = _write(f"{scratch}/odd.csv", ("order_id,customer_id,product,amount,status,date\n" + "\n".join(lines) + "\n").encode(), "wb")
+    found = files.read_csv(spark, path, null_tokens=["none"]).drop("file_name")
+    schema = "order_id string, customer_id string, product string, amount string, status string, date string"
+    expected = files.read_lines(spark, path).where("line_no > 1 AND trim(line) <> ''").select(
+        "line_no", F.from_csv("line", schema, {"escape": '"'}).alias("r")).select("line_no", "r.*")
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() > 40
+
+
+def test_records_are_numbered_where_they_are_read(spark, scratch):
+    _write(f"{scratch}/in/a.csv", "order_id,status\n1,new\n\n2,new,extra\n3,\n")
+    _write(f"{scratch}/in/b.jsonl", '{"order_id": "4"}\n\n{"order_id": \n{"order_id": "5", "status": "new"}\n')
+    rows = files.read_order_files(spark, f"{scratch}/in")
+    assert sorted((r.source_file, r.row_no, r.order_id, r.status) for r in rows.collect()) == [
+        ("a.csv", 1, "1", "new"), ("a.csv", 2, "3", None), ("b.jsonl", 1, "4", None), ("b.jsonl", 2, "5", "new")]
+    assert "row_number" not in rows._jdf.queryExecution().optimizedPlan().toString()  # it would shuffle and sort all rows
