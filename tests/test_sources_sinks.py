@@ -304,6 +304,21 @@ def test_lines_without_quotes_read_as_the_parser_reads_them(spark, scratch):
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() > 40
 
 
+def test_known_headers_save_a_read(spark, scratch):
+    path = _write(f"{scratch}/a.csv", "order_id,status\n1,new\n")
+    headers = files.csv_headers(spark, path)
+    context = spark.sparkContext
+    context.setJobGroup("known-headers", "plan a read")
+    try:
+        rows = files.read_csv(spark, path, headers=headers)
+        lacking = files.files_lacking_columns(spark, path, ["order_id", "date"], headers)
+    finally:
+        context.setJobGroup("", "")
+    assert not context.statusTracker().getJobIdsForGroup("known-headers")
+    assert [(r.order_id, r.status) for r in rows.collect()] == [("1", "new")]
+    assert [tuple(r) for r in lacking.collect()] == [("a.csv", ["date"])]
+
+
 def test_records_are_numbered_where_they_are_read(spark, scratch):
     _write(f"{scratch}/in/a.csv", "order_id,status\n1,new\n\n2,new,extra\n3,\n")
     _write(f"{scratch}/in/b.jsonl", '{"order_id": "4"}\n\n{"order_id": \n{"order_id": "5", "status": "new"}\n')
